@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import apply_session_settings
+
 # Tables of the ledger application, stored one Parquet file or folder each.
 LEDGER_TABLES = (
     "landing_records", "topic_messages", "deposit_source", "withdrawal_source",
@@ -16,7 +18,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table; Catalyst prunes its columns and pushes filters into the scan."""
+    """Read one stored table; Catalyst prunes its columns and pushes filters into the scan.
+
+    All clocks in the data are UTC, so the reader also pins the session time zone (and
+    adaptive execution) that every job's dates depend on.
+    """
+    apply_session_settings(spark)
     return spark.read.parquet(table_path(folder, name))
 
 

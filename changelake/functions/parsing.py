@@ -91,8 +91,11 @@ def change_image(op, before, after) -> Column:
 
 
 def stream_of_landing_file(file_name) -> Column:
-    """``landing/<stream>/ts_year=.../part.json`` -> ``<stream>``."""
-    return F.regexp_extract(col_of(file_name), r"^landing/([^/]+)/", 1)
+    """``landing/<stream>/ts_year=.../part.json`` -> ``<stream>``.
+
+    Also accepts the ``stream=<stream>`` folders a partitioned writer produces.
+    """
+    return F.regexp_extract(col_of(file_name), r"^landing/(?:stream=)?([^/]+)/", 1)
 
 
 def last_topic_part(topic) -> Column:

@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..config import RunInfo
+from ..sinks.tables import latest_version
 from ..operators.history import collapse_copies, current_state, latest_per_key, scd2_history
 from ..operators.sequence import previous_in_sequence, running_aggregate, number_bucket
 from .lake import FACT_COLUMNS, Lake, money_sum, silver_typed
@@ -226,3 +228,39 @@ def daily_amounts_by_level(spark: SparkSession, folder: str) -> DataFrame:
                              "currency")
             .agg(money_sum("amount").alias("amount_sum"),
                  F.count(F.lit(1)).alias("tx_count")))
+
+
+# ------------------------------------------------------------ incremental level history
+
+def incremental_level_history_run(spark: SparkSession, landing_lines: DataFrame,
+                                  state_root: str, keys: list[str] | None = None,
+                                  run: RunInfo | None = None) -> DataFrame:
+    """One run of the user level history over newly landed lines.
+
+    The run appends the new silver user level changes to a change log, rebuilds the
+    history of only the keys it touched from their whole log (so a late change with a
+    smaller sequence splits or shortens intervals, and a delete seen earlier keeps its
+    key closed), and writes a new history version that keeps every untouched key.
+    Versions are new folders: the plan never overwrites what it reads, and a retried
+    run rewrites the same version from the same log.
+    """
+    keys = keys or ["user_id", "jurisdiction"]
+    run = run or RunInfo()
+    lake = Lake(spark, "", run=run, landing=landing_lines)
+    changes = lake.silver("user_level").select(
+        "_cdc_operation", "_sequence", "date_partition", "user_id", "level", "jurisdiction",
+        "ts_event")
+    root = state_root.rstrip("/")
+    previous = latest_version(spark, f"{root}/history")
+    version = (previous[0] + 1) if previous else 1
+    changes.write.mode("overwrite").parquet(f"{root}/changes/run={version}")
+
+    log = spark.read.parquet(f"{root}/changes").where(F.col("run") <= version).drop("run")
+    touched = changes.select(*keys).distinct()
+    rebuilt = level_history(log.join(touched, on=keys, how="left_semi"), keys)
+    if previous:
+        kept = spark.read.parquet(previous[1]).join(touched, on=keys, how="left_anti")
+        rebuilt = kept.unionByName(rebuilt)
+    path = f"{root}/history/v{version}"
+    rebuilt.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import DECIMAL_TEXT_PATTERN, MONEY, utc_timestamp
+from ..operators.positions import with_row_position
 from ..operators.sequence import (
     number_bucket, previous_in_sequence, running_aggregate, time_bucket)
 from ..operators.upsert import event_time_order, keyed_upsert, table_change_feed
+from ..sinks.tables import latest_version
 from ..sources.csv import csv_inferred_scan, csv_strict_scan, csv_tolerant_scan
 from ..sources.tables import read_table
 from .history import utc
@@ -91,25 +93,6 @@ def load_keyed_table(spark: SparkSession, csv_path: str, target_path: str, key:
     return spark.read.parquet(path)
 
 
-def latest_version(spark: SparkSession, target_path: str) -> tuple[int, str] | None:
-    """(number, path) of the newest ``v<N>`` folder of a versioned table, if any."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(target_path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                n = int(name[1:])
-                if best is None or n > best[0]:
-                    best = (n, status.getPath().toString())
-    return best
-
-
 def inferred_csv_load(spark: SparkSession, csv_path: str, target_path: str) -> DataFrame:
     """Deposit CSV with inferred types upserted into a keyed external table."""
     return load_keyed_table(spark, csv_path, target_path, "id")
@@ -372,11 +355,20 @@ def running_total_lines(rows: DataFrame, seq: str = "seq") -> DataFrame:
 DEPOSIT_COLUMNS = ["id", "event_timestamp", "user_id", "amount", "currency", "tx_status"]
 
 
-def strict_running_total_lines(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Read a deposit CSV strictly (header must match) and render running totals."""
-    from ..operators.positions import with_row_position
+def strict_running_total_lines(spark: SparkSession, csv_path: str,
+                               out_path: str | None = None) -> DataFrame:
+    """Read a deposit CSV strictly (header must match), render running totals per
+    currency in file order, and write them as a text file when ``out_path`` is given.
+
+    File order is the scan order of the CSV's splits, i.e. the stored order of a
+    single file (or of files whose splits are read in name order)."""
     rows = with_row_position(csv_strict_scan(spark, csv_path, DEPOSIT_COLUMNS), "seq")
-    return running_total_lines(rows)
+    lines = running_total_lines(rows)
+    if out_path:
+        lines.orderBy("seq").select("line").write.mode("errorifexists").text(out_path)
+        return running_total_lines(with_row_position(
+            csv_strict_scan(spark, csv_path, DEPOSIT_COLUMNS), "seq"))
+    return lines
 
 
 def user_amount_sample(spark: SparkSession, csv_path: str, n: int = 10) -> DataFrame:

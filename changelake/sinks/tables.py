@@ -94,3 +94,22 @@ def read_keyed_batches(spark: SparkSession, root: str, keys: list[str]) -> DataF
     from ..operators.history import latest_per_key
     rows = spark.read.parquet(root)
     return latest_per_key(rows, keys, [F.col("batch_id")]).drop("batch_id")
+
+
+def latest_version(spark: SparkSession, target_path: str) -> tuple[int, str] | None:
+    """(number, path) of the newest ``v<N>`` folder of a versioned table, if any."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(target_path)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                n = int(name[1:])
+                if best is None or n > best[0]:
+                    best = (n, status.getPath().toString())
+    return best

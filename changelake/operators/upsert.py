@@ -30,7 +30,8 @@ def keyed_upsert(target: DataFrame | None, updates: DataFrame, keys: list[str],
     """Apply ``updates`` to ``target`` in ``order``; the last write per key wins.
 
     Each update inserts its key or overwrites every non-key column.  Update rows
-    outrank target rows; among updates the largest ``order`` wins (ties: any one).
+    outrank target rows; among updates the largest ``order`` wins, and rows tied on
+    ``order`` are broken by their values (the largest row), so reruns agree exactly.
     Applying the same updates again gives the same table.
     """
     ranked = updates.select(*updates.columns, F.lit(1).alias("_src"), *[
@@ -40,8 +41,10 @@ def keyed_upsert(target: DataFrame | None, updates: DataFrame, keys: list[str],
             F.lit(None).cast(ranked.schema[f"_o{i}"].dataType).alias(f"_o{i}")
             for i in range(len(order))])
         ranked = tgt.unionByName(ranked)
+    payload = [F.col(c) for c in updates.columns if c not in keys]
     best = latest_per_key(ranked, keys,
-                          [F.col("_src")] + [F.col(f"_o{i}") for i in range(len(order))])
+                          [F.col("_src")] + [F.col(f"_o{i}") for i in range(len(order))]
+                          + payload)
     return best.select(*updates.columns)
 
 

@@ -12,7 +12,8 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Building blocks a statement may refer to by name, and the blocks they need first.
-BLOCKS = {"transaction_changes": ()}
+BLOCKS = {"landing_lines": (), "transaction_changes": (),
+          "user_level_changes": ("landing_lines",), "topic_envelopes": ()}
 
 
 def _text(name: str) -> str:
@@ -37,6 +38,8 @@ def reference_sql(name: str) -> str:
     if not used:
         return body
     ctes = ",\n".join(f"{b} AS (\n{_text(b)}\n)" for b in used)
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
 
 

@@ -186,8 +186,11 @@ def latest_source_rows(spark: SparkSession, folder: str, n: int = 1000) -> DataF
 
 # ------------------------------------------------------------------ replay and changes
 
-def _tiebreak(rows: DataFrame) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in rows.columns]
+def row_text(rows: DataFrame) -> Column:
+    """All columns of a row as one text, NULL-safe: a stable tie-break between versions
+    that share a key and a timestamp."""
+    return F.concat_ws("\u001f", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000"))
+                                   for c in rows.columns])
 
 
 def replay_schedule(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,8 +206,7 @@ def replay_schedule(spark: SparkSession, folder: str) -> DataFrame:
         rows = source_rows(spark, folder, s.name)
         parts.append(rows.select(
             F.lit(s.name).alias("source_table"),
-            F.col(s.key).cast("string").alias("row_key"), "event_timestamp",
-            F.xxhash64(*rows.columns).alias("_h")))
+            F.col(s.key).cast("string").alias("row_key"), "event_timestamp"))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
@@ -212,7 +214,7 @@ def replay_schedule(spark: SparkSession, folder: str) -> DataFrame:
     union = union.withColumn("_ts", ts)
     ranked = running_aggregate(
         union, ["source_table"], [F.col("_ts").asc_nulls_last(), F.col("row_key"),
-                                  F.col("event_timestamp"), F.col("_h")],
+                                  F.col("event_timestamp")],
         time_bucket("_ts"), F.lit(1).cast("bigint"), fn="sum", out="tick")
     # Table sizes: four numbers.
     sizes = {r["source_table"]: r["n"] for r in
@@ -253,7 +255,7 @@ def change_capture_events(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(TOPIC_PREFIX + s.name).alias("topic"),
             F.col(s.key).cast("string").alias("row_key"),
             utc_timestamp("event_timestamp").alias("_ts"),
-            F.xxhash64(*rows.columns).alias("_h"),
+            row_text(rows).alias("_h"),
             image.alias("after")))
     union = parts[0]
     for p in parts[1:]:
@@ -331,7 +333,7 @@ def currency_running_total(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("amount").alias("_amount_text"), "tx_status", ts.alias("_ts"))
     order = [F.col("_ts").asc_nulls_last(), F.col("id").asc_nulls_first(),
              F.col("user_id").asc_nulls_first(), F.col("_amount_text").asc_nulls_first(),
-             F.col("tx_status").asc_nulls_first()]
+             F.col("tx_status").asc_nulls_first(), F.col("event_timestamp").asc_nulls_first()]
     out = running_aggregate(d, ["currency"], order, time_bucket("_ts"), F.col("amount"),
                             fn="sum", out="running_total")
     return out.select("id", "event_timestamp", "user_id", "currency", "amount",

@@ -7,10 +7,12 @@ A rule holds for a row when its predicate is TRUE; FALSE and NULL are violations
 * ``drop``  violating rows are removed.
 * ``warn``  rows stay; violations are only counted.
 
-Fail rules are evaluated before drop rules, inside the same filter expression, so a
-row that a drop rule would remove is still checked.  The check is a filter (not a
-projected column) because Catalyst prunes unused projections but must evaluate
-filters.
+Fail rules are evaluated before drop rules, so a row that a drop rule would remove is
+still checked.  The check is a filter (not a projected column) because Catalyst prunes
+unused projections but must evaluate filters.  The guard is made non-deterministic
+(its "pass" value reads the partition id) because Catalyst moves deterministic
+predicates below aggregates, unions, joins and other filters -- a check that raises
+must stay exactly where it is written, above the rows it is meant to see.
 """
 
 from __future__ import annotations
@@ -61,7 +63,7 @@ def failure_message(table: str, rule: Rule) -> str:
     return f"expectation {rule.name} failed on {table}"
 
 
-def _fail_guard(table: str, rules: list[Rule]) -> Column | None:
+def _fail_guard(table: str, rules: list[Rule], pinned: bool = True) -> Column | None:
     fail_rules = [r for r in rules if r.action == "fail"]
     if not fail_rules:
         return None
@@ -70,17 +72,40 @@ def _fail_guard(table: str, rules: list[Rule]) -> Column | None:
         raise_it = F.raise_error(F.lit(failure_message(table, rule)))
         guard = (F.when(rule.violated(), raise_it) if guard is None
                  else guard.when(rule.violated(), raise_it))
-    return guard.otherwise(F.lit(True)).cast("boolean")
+    # Always TRUE, but non-deterministic: pins the guard in place (see module docs).
+    passes = (F.spark_partition_id() >= F.lit(0)) if pinned else F.lit(True)
+    return guard.otherwise(passes).cast("boolean")
 
 
 def enforce(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
     """Apply fail rules (raise), then drop rules (filter).  Warn rules pass rows through."""
-    condition = _fail_guard(table, rules)
+    guard = _fail_guard(table, rules)
+    checked = df if guard is None else df.where(guard)
     for rule in rules:
         if rule.action == "drop":
-            keep = F.coalesce(rule.predicate, F.lit(False))
-            condition = keep if condition is None else (condition & keep)
-    return df if condition is None else df.where(condition)
+            checked = checked.where(F.coalesce(rule.predicate, F.lit(False)))
+    return checked
+
+
+def enforce_while_deduplicating(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
+    """DISTINCT rows of ``df`` with fail rules raised and drop rules applied.
+
+    The rules are evaluated inside the de-duplicating aggregation, once per input row
+    and on the already-typed columns.  A filter on those columns would be pushed
+    below the aggregation and re-evaluate the (possibly expensive) expressions that
+    produce them; an aggregate result cannot be pushed down.  A drop rule is
+    computed the same way, so a row it removes is still checked by the fail rules.
+    """
+    guard = _fail_guard(table, rules, pinned=False)
+    drops = [r for r in rules if r.action == "drop"]
+    keep = None
+    for rule in drops:
+        k = F.coalesce(rule.predicate, F.lit(False))
+        keep = k if keep is None else (keep & k)
+    aggs = [F.max(guard if guard is not None else F.lit(True)).alias("_ok"),
+            F.max(keep if keep is not None else F.lit(True)).alias("_keep")]
+    grouped = df.groupBy(*df.columns).agg(*aggs)
+    return grouped.where(F.col("_ok") & F.col("_keep")).drop("_ok", "_keep")
 
 
 def violation_counts(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:

@@ -19,7 +19,7 @@ from ..functions.parsing import (
     MONEY, bigint_from_text, change_image, int_from_text, json_string_map, money_from_text,
     normalize_operation, stream_of_landing_file, utc_timestamp)
 from ..operators.expectations import (
-    Rule, enforce, expect_in_set, expect_not_null)
+    Rule, enforce, enforce_while_deduplicating, expect_in_set, expect_not_null)
 from ..sources.tables import read_table
 
 # Landing streams that feed bronze; the app event stream has its own report only.
@@ -110,7 +110,7 @@ def silver_rules(stream: str) -> list[Rule]:
     return rules
 
 
-def silver_typed(bronze_rows: DataFrame, stream: str) -> DataFrame:
+def silver_typed(bronze_rows: DataFrame, stream: str, distinct: bool = True) -> DataFrame:
     """Typed, de-duplicated changes of one stream, before rules (no audit columns).
 
     Exact repeats of all typed columns collapse; a copy landed on another capture date
@@ -126,7 +126,8 @@ def silver_typed(bronze_rows: DataFrame, stream: str) -> DataFrame:
     for name, parse in SILVER_FIELDS[stream]:
         raw = image[IMAGE_KEYS.get(name, name)]
         typed.append((parse(raw) if parse else raw).alias(name))
-    return rows.select(*typed).distinct()
+    out = rows.select(*typed)
+    return out.distinct() if distinct else out
 
 
 def with_silver_audit(df: DataFrame, run: RunInfo) -> DataFrame:
@@ -136,8 +137,8 @@ def with_silver_audit(df: DataFrame, run: RunInfo) -> DataFrame:
 
 def silver(bronze_rows: DataFrame, stream: str, run: RunInfo) -> DataFrame:
     """The silver table of one stream: typed, de-duplicated, checked, audited."""
-    checked = enforce(silver_typed(bronze_rows, stream), SILVER_TABLES[stream],
-                      silver_rules(stream))
+    checked = enforce_while_deduplicating(silver_typed(bronze_rows, stream, distinct=False),
+                                          SILVER_TABLES[stream], silver_rules(stream))
     return with_silver_audit(checked, run)
 
 

@@ -1,7 +1,7 @@
 from changelake.plans import marts
 from changelake.plans.reference import reference_sql
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 
 def test_daily_amounts_matches_sql(spark, folder, duck):

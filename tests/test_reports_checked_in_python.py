@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from changelake.plans import history, marts, monitoring, sources, topics
 
-from conftest import rows_of_duck
+from comparison import rows_of_duck
 
 
 def exact_rank_ok(values, q, answer, tolerance=0.01):

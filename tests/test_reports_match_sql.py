@@ -5,7 +5,7 @@ import pytest
 from changelake.plans import access, history, lake, marts, monitoring, sources, topics
 from changelake.plans.reference import available, reference_sql
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 AUDIT = ["_ts_silver_started", "_batch_id"]
 

@@ -264,3 +264,20 @@ def incremental_level_history_run(spark: SparkSession, landing_lines: DataFrame,
     path = f"{root}/history/v{version}"
     rebuilt.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def daily_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed deposits, withdrawals and their difference per capture day and currency,
+    each transaction counted once in its current state."""
+    current = current_transactions_frame(Lake(spark, folder)).where(
+        F.col("tx_status") == "complete")
+    zero = F.lit(0).cast("decimal(38,18)")
+    sums = current.groupBy("date_partition", "currency").agg(
+        F.coalesce(money_sum(F.when(F.col("transaction_type") == "deposit", F.col("amount"))),
+                   zero).alias("deposited"),
+        F.coalesce(money_sum(F.when(F.col("transaction_type") == "withdrawal",
+                                    F.col("amount"))), zero).alias("withdrawn"))
+    net = (F.col("deposited").cast("decimal(37,18)")
+           - F.col("withdrawn").cast("decimal(37,18)")).cast("decimal(38,18)")
+    return sums.select("date_partition", "currency", "deposited", "withdrawn",
+                       net.alias("net_flow"))

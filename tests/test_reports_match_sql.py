@@ -61,6 +61,8 @@ REPORTS = {
     "user_totals": sources.user_totals,
     "currency_running_total": sources.currency_running_total,
     "replay_schedule": sources.replay_schedule,
+    "freshness_breaches": monitoring.freshness_breaches,
+    "daily_net_flow": history.daily_net_flow,
 }
 
 

@@ -158,3 +158,29 @@ def test_running_total_lines_round_half_even(spark, tmp_path):
     lines = [r.line for r in sources.strict_running_total_lines(spark, path).orderBy("seq").collect()]
     assert lines == ["Total Amount: 2.66, Currency: mxn", "Total Amount: 1.00, Currency: ",
                      "Total Amount: 2.66, Currency: mxn"]
+
+
+def test_late_rows_are_reported(spark, tmp_path):
+    from datetime import datetime
+    from changelake.streaming.jobs import rows_dropped_by_watermark
+    import json
+    schema = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key string, value string"
+
+    def msg(offset, seconds, op="c"):  # made-up change messages for the test
+        value = json.dumps({"op": op, "ts_ms": 1704067200000 + seconds * 1000, "before": None,
+                            "after": {"id": offset, "amount": 1.5, "currency": "btc"},
+                            "source": {"lsn": offset}})
+        return ("dbserver1.crypto.deposit", 0, offset, datetime(2024, 1, 1), "{}", value)
+
+    src = str(tmp_path / "msgs")
+    root, ckpt = str(tmp_path / "sums"), str(tmp_path / "ckpt")
+    batches = [[msg(0, 10), msg(1, 700)], [msg(2, 20)], [msg(3, 30)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/b{i}")
+    q = live_sums_query(stream_of(spark, src, spark.createDataFrame([], schema).schema),
+                        "deposit", root, ckpt, trigger=ONCE)
+    q.awaitTermination()
+    sums = {r.window_start.minute: r.hour_sum_amount for r in spark.read.parquet(root).collect()}
+    # The first window closes with two rows (the row at 20 s arrived in the batch right
+    # after the watermark moved and still counted); the row at 30 s was dropped late.
+    assert sums[0] == 3 and rows_dropped_by_watermark(q) == 1

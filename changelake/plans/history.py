@@ -75,15 +75,12 @@ def daily_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
     Per user, the state after day D is the change with the largest sequence dated D or
     earlier.  Instead of materialising users x days, each state contributes +1 on the
-    day it starts and -1 on the day it ends; a running sum per (level, jurisdiction)
-    over the (small) day axis gives the counts, and ``sequence`` fills the days between.
+    day it starts and -1 on the day the next state starts; a running sum per (level,
+    jurisdiction) over the day axis gives the counts, and ``sequence`` fills the days
+    between.  The day axis tables hold days x levels x jurisdictions rows, independent
+    of the number of users or changes.
     """
     changes = user_level_changes(Lake(spark, folder).silver("user_level"), ["user_id"])
-    # Two dates: the report's first and last day (one aggregate row to the driver).
-    first_day, last_day = changes.agg(F.min("date_partition"), F.max("date_partition")).first()
-    if first_day is None:
-        return changes.sparkSession.createDataFrame(
-            [], "as_of_date date, level int, jurisdiction string, users bigint")
     day_best = changes.groupBy("user_id", "date_partition").agg(
         F.max(F.struct("_sequence", "_cdc_operation", "level", "jurisdiction")).alias("_best"))
     # A user has at most one row per day here, so this window is bounded by the days.
@@ -94,24 +91,24 @@ def daily_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
               .withColumn("_prev", F.lag("_state").over(w_user))
               .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("_state")))
               .withColumn("_until", F.lead("date_partition").over(w_user)))
-    states = states.withColumn("last_day", F.lit(last_day))
     live = states.where(F.col("_state._cdc_operation") != "DELETE")
-    until = F.coalesce(F.col("_until"), F.date_add("last_day", 1))
-    deltas = live.select(
-        F.explode(F.array(
-            F.struct(F.col("date_partition").alias("day"), F.lit(1).alias("d")),
-            F.struct(until.alias("day"), F.lit(-1).alias("d")))).alias("_e"),
-        F.col("_state.level").alias("level"), F.col("_state.jurisdiction").alias("jurisdiction"),
-        "last_day")
-    per_day = deltas.groupBy("_e.day", "level", "jurisdiction", "last_day").agg(
-        F.sum("_e.d").alias("delta"))
+    level, jur = F.col("_state.level"), F.col("_state.jurisdiction")
+    starts = live.select(F.col("date_partition").alias("day"), level.alias("level"),
+                         jur.alias("jurisdiction"), F.lit(1).alias("d"))
+    ends = live.where(F.col("_until").isNotNull()).select(
+        F.col("_until").alias("day"), level.alias("level"), jur.alias("jurisdiction"),
+        F.lit(-1).alias("d"))
+    per_day = starts.unionByName(ends).groupBy("day", "level", "jurisdiction").agg(
+        F.sum("d").alias("delta"))
+    last_day = changes.agg(F.max("date_partition").alias("last_day"))
     w_combo = Window.partitionBy("level", "jurisdiction").orderBy("day")
     counts = (per_day.withColumn("users", F.sum("delta").over(
         w_combo.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("_next", F.lead("day").over(w_combo)))
+              .withColumn("_next", F.lead("day").over(w_combo))
+              .join(F.broadcast(last_day), how="inner", on=F.col("day") <= F.col("last_day")))
     span_end = F.least(F.date_sub(F.coalesce("_next", F.date_add("last_day", 1)), 1),
                        F.col("last_day"))
-    return (counts.where((F.col("users") > 0) & (F.col("day") <= F.col("last_day")))
+    return (counts.where(F.col("users") > 0)
             .select(F.explode(F.sequence(F.col("day"), span_end)).alias("as_of_date"),
                     "level", "jurisdiction", F.col("users").cast("bigint").alias("users")))
 

@@ -145,15 +145,20 @@ def amount_quantiles_by_currency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inactive_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Calendar days without a fact row of a type, within the fact's capture range."""
+    """Calendar days without a fact row of a type, within the fact's capture range.
+
+    One plan: the distinct (day, type) pairs of the fact give both the active slots
+    and the range (a one-row aggregate that generates the days); the calendar has one
+    row per day of a fixed range, so it is broadcast for the day names.
+    """
     fact = Lake(spark, folder).fact()
-    first_day, last_day = fact.agg(F.min("date_partition"), F.max("date_partition")).first()
-    days = date_dimension(spark).where(
-        F.col("full_date").between(F.lit(first_day), F.lit(last_day)))
-    slots = days.select("full_date", "day_name",
-                        F.explode(F.array(*[F.lit(t) for t in TRANSACTION_TYPE_VALUES]))
-                        .alias("transaction_type"))
     active = fact.select(F.col("date_partition").alias("full_date"),
                          "transaction_type").distinct()
-    return (slots.join(active, on=["full_date", "transaction_type"], how="left_anti")
+    days = active.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi")).alias("full_date"))
+    slots = days.select("full_date", F.explode(F.array(
+        *[F.lit(t) for t in TRANSACTION_TYPE_VALUES])).alias("transaction_type"))
+    names = date_dimension(spark).select("full_date", "day_name")
+    missing = slots.join(active, on=["full_date", "transaction_type"], how="left_anti")
+    return (missing.join(F.broadcast(names), on="full_date", how="left")
             .select("full_date", "transaction_type", "day_name"))

@@ -5,8 +5,8 @@ Each call processes what is available and stops (``availableNow``):
 * bronze: a file stream over the landing folders; its checkpoint remembers which files
   were read, so a rerun takes only new files.  Each micro-batch is checked (fail
   rules), clustered by (date_partition, op) and written to its own batch folder.
-* silver: a stream over bronze.  Each batch is typed and de-duplicated against itself
-  and against earlier silver batches (an exact repeat has the same capture date, so
+* silver: one stream over bronze feeding the three silver tables.  Each batch is typed
+  and de-duplicated against itself and against earlier silver batches (an exact repeat has the same capture date, so
   the anti-join only touches those dates), then checked and written per batch.
 * fact and daily amounts: rebuilt from silver and published through a staging copy,
   so a failing rule leaves the published tables as they were.
@@ -58,28 +58,37 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _bronze_batch(paths: LakePaths, run: RunInfo):
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = bronze(batch, run).select("stream", *BRONZE_COLUMNS)
-        clustered = rows.repartitionByRange("stream", "date_partition", "op").sortWithinPartitions(
+        clustered = rows.repartition("stream", "date_partition").sortWithinPartitions(
             "stream", "date_partition", "op")
         write_batch(clustered, paths.table("bronze"), batch_id)
     return handle
 
 
-def _silver_batch(spark: SparkSession, paths: LakePaths, stream: str, run: RunInfo):
-    table = paths.table(SILVER_TABLES[stream])
-
+def _silver_batch(spark: SparkSession, paths: LakePaths, run: RunInfo):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = silver_typed(batch, stream)
-        if _exists(spark, table):
-            earlier = spark.read.parquet(table).where(F.col("batch_id") < batch_id)
-            dates = typed.select("date_partition").distinct()
-            earlier = earlier.join(dates, on="date_partition", how="left_semi")
-            typed = typed.join(earlier.select(*typed.columns), on=typed.columns, how="left_anti")
-        checked = enforce(typed, SILVER_TABLES[stream], silver_rules(stream))
-        out = with_silver_audit(checked, run)
-        write_batch(out.repartition("date_partition", "_cdc_operation"), table, batch_id)
+        batch.persist()
+        try:
+            for stream in BRONZE_STREAMS:
+                _silver_stream_batch(spark, paths, stream, run, batch, batch_id)
+        finally:
+            batch.unpersist()
     return handle
 
 
+def _silver_stream_batch(spark: SparkSession, paths: LakePaths, stream: str, run: RunInfo,
+                         batch: DataFrame, batch_id: int) -> None:
+    table = paths.table(SILVER_TABLES[stream])
+    typed = silver_typed(batch, stream)
+    if _exists(spark, table):
+        earlier = spark.read.parquet(table).where(F.col("batch_id") < batch_id)
+        dates = typed.select("date_partition").distinct()
+        earlier = earlier.join(dates, on="date_partition", how="left_semi")
+        typed = typed.join(earlier.select(*typed.columns), on=typed.columns, how="left_anti")
+    checked = enforce(typed, SILVER_TABLES[stream], silver_rules(stream))
+    out = with_silver_audit(checked, run)
+    write_batch(out.repartition("date_partition", "_cdc_operation"), table, batch_id)
+
+
 def refresh_lake(spark: SparkSession, landing_root: str, lake_root: str,
                  run: RunInfo | None = None) -> dict[str, str]:
     """Take new landing files through every layer, then stop.  Returns table paths."""
@@ -95,13 +104,10 @@ def refresh_lake(spark: SparkSession, landing_root: str, lake_root: str,
     if not _exists(spark, paths.table("bronze")):
         return {}
     bronze_schema = spark.read.parquet(paths.table("bronze")).schema
-    for stream in BRONZE_STREAMS:
-        rows = (spark.readStream.schema(bronze_schema).parquet(paths.table("bronze"))
-                .where(F.col("stream") == stream))
-        q = (rows.writeStream.option("checkpointLocation", paths.checkpoint(SILVER_TABLES[stream]))
-             .foreachBatch(_silver_batch(spark, paths, stream, run))
-             .trigger(**AVAILABLE_NOW).start())
-        q.awaitTermination()
+    rows = spark.readStream.schema(bronze_schema).parquet(paths.table("bronze"))
+    q = (rows.writeStream.option("checkpointLocation", paths.checkpoint("silver"))
+         .foreachBatch(_silver_batch(spark, paths, run)).trigger(**AVAILABLE_NOW).start())
+    q.awaitTermination()
 
     deposits = _silver_or_empty(spark, paths, "deposit")
     withdrawals = _silver_or_empty(spark, paths, "withdrawals")

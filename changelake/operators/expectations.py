@@ -63,6 +63,11 @@ def failure_message(table: str, rule: Rule) -> str:
     return f"expectation {rule.name} failed on {table}"
 
 
+def _pin() -> Column:
+    """Always TRUE, but non-deterministic: pins a filter in place (see module docs)."""
+    return F.spark_partition_id() >= F.lit(0)
+
+
 def _fail_guard(table: str, rules: list[Rule], pinned: bool = True) -> Column | None:
     fail_rules = [r for r in rules if r.action == "fail"]
     if not fail_rules:
@@ -72,8 +77,7 @@ def _fail_guard(table: str, rules: list[Rule], pinned: bool = True) -> Column |
         raise_it = F.raise_error(F.lit(failure_message(table, rule)))
         guard = (F.when(rule.violated(), raise_it) if guard is None
                  else guard.when(rule.violated(), raise_it))
-    # Always TRUE, but non-deterministic: pins the guard in place (see module docs).
-    passes = (F.spark_partition_id() >= F.lit(0)) if pinned else F.lit(True)
+    passes = _pin() if pinned else F.lit(True)
     return guard.otherwise(passes).cast("boolean")
 
 
@@ -105,7 +109,9 @@ def enforce_while_deduplicating(df: DataFrame, table: str, rules: list[Rule]) ->
     aggs = [F.max(guard if guard is not None else F.lit(True)).alias("_ok"),
             F.max(keep if keep is not None else F.lit(True)).alias("_keep")]
     grouped = df.groupBy(*df.columns).agg(*aggs)
-    return grouped.where(F.col("_ok") & F.col("_keep")).drop("_ok", "_keep")
+    # Pinned like the guards: a filter of a later layer must not reach below this one
+    # and hide rows from its checks.
+    return grouped.where(F.col("_ok") & F.col("_keep") & _pin()).drop("_ok", "_keep")
 
 
 def violation_counts(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:

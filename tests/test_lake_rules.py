@@ -143,3 +143,11 @@ def test_expectation_report_counts_without_failing(spark):
               violation_counts(typed, "silver_deposit", lake.silver_rules("deposit")).collect()}
     assert counts == {"is_not_null": 0, "has_valid_cdc_operation": 0,
                       "has_valid_tx_status": 1, "has_valid_amount": 1}
+
+
+def test_later_filters_do_not_hide_rows_from_silver_checks(spark):
+    # The fact keeps inserts and updates only; a broken delete must still fail silver.
+    lines = [landing_line("deposit", "d", 1001, deposit(1, "5", user=None)),
+             landing_line("deposit", "c", 1002, deposit(2, "5"))]
+    with pytest.raises(PySparkException, match="is_not_null failed on silver_deposit"):
+        marts.sum_daily_amounts(layers(spark, lines).fact()).collect()

@@ -192,8 +192,9 @@ def daily_amounts_by_level(spark: SparkSession, folder: str) -> DataFrame:
     transactions and version starts are merged into one sequence per user, a running
     maximum (split by sequence ranges, so a very active user stays parallel) carries
     the latest version start forward, and an equi-join on (user, start) fetches it.
+    Silver is read several times here, so it is materialised once per run.
     """
-    lake = Lake(spark, folder)
+    lake = Lake(spark, folder, materialize=True)
     tx = (lake.tagged_transactions()
           .where(F.col("_cdc_operation").isin("INSERT", "UPDATE")
                  & (F.col("tx_status") == "complete"))

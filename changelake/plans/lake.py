@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import RunInfo
+from ..config import RunInfo, shared_dir
 from ..functions.parsing import (
     MONEY, bigint_from_text, change_image, int_from_text, json_string_map, money_from_text,
     normalize_operation, stream_of_landing_file, utc_timestamp)
@@ -177,14 +177,22 @@ def transaction_fact(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- frames over stored data
 
 class Lake:
-    """The layers computed lazily from a folder of stored tables for one run."""
+    """The layers computed lazily from a folder of stored tables for one run.
+
+    With ``materialize=True`` each silver table is computed once per run and written
+    to the shared checkpoint folder (``DataFrame.checkpoint``), for reports that read
+    silver several times (self-joins, split windows): the landing JSON is then parsed
+    once instead of once per reference, and the lineage is cut.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, run: RunInfo | None = None,
-                 landing: DataFrame | None = None):
+                 landing: DataFrame | None = None, materialize: bool = False):
         self.spark = spark
         self.folder = folder
         self.run = run or RunInfo()
         self._landing = landing
+        self.materialize = materialize
+        self._silver: dict[str, DataFrame] = {}
 
     def landing(self) -> DataFrame:
         if self._landing is None:
@@ -195,7 +203,13 @@ class Lake:
         return bronze(self.landing(), self.run, streams)
 
     def silver(self, stream: str) -> DataFrame:
-        return silver(self.bronze((stream,)), stream, self.run)
+        if stream not in self._silver:
+            df = silver(self.bronze((stream,)), stream, self.run)
+            if self.materialize:
+                shared_dir(self.spark)
+                df = df.checkpoint(eager=True)
+            self._silver[stream] = df
+        return self._silver[stream]
 
     def tagged_transactions(self) -> DataFrame:
         """Silver deposits and withdrawals of every operation, tagged by type."""

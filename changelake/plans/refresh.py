@@ -17,9 +17,9 @@ ones the de-duplication reads, so reruns never double a row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunInfo, apply_session_settings
@@ -27,8 +27,8 @@ from ..operators.expectations import enforce
 from ..sinks.tables import publish, write_batch
 from ..streaming.sources import landing_file_stream
 from .lake import (
-    BRONZE_COLUMNS, BRONZE_STREAMS, SILVER_TABLES, bronze, silver_rules, silver_typed,
-    transaction_fact, with_silver_audit)
+    BRONZE_COLUMNS, BRONZE_STREAMS, SILVER_TABLES, bronze, fact_rules, silver_rules,
+    silver_typed, transaction_fact, with_silver_audit)
 from .marts import sum_daily_amounts
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -56,27 +56,34 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _bronze_batch(paths: LakePaths, run: RunInfo):
+    """One bronze table per stream (``bronze/stream=<name>``), files clustered by
+    (date_partition, op); every line is checked before anything is written."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = bronze(batch, run).select("stream", *BRONZE_COLUMNS)
-        clustered = rows.repartition("stream", "date_partition").sortWithinPartitions(
-            "stream", "date_partition", "op")
-        write_batch(clustered, paths.table("bronze"), batch_id)
+        rows = bronze(batch, run).select("stream", *BRONZE_COLUMNS).persist()
+        try:
+            for stream in BRONZE_STREAMS:
+                part = rows.where(F.col("stream") == stream).drop("stream")
+                clustered = part.repartition("date_partition").sortWithinPartitions(
+                    "date_partition", "op")
+                write_batch(clustered, f"{paths.table('bronze')}/stream={stream}", batch_id)
+        finally:
+            rows.unpersist()
     return handle
 
 
-def _silver_batch(spark: SparkSession, paths: LakePaths, run: RunInfo):
+def _silver_batch(spark: SparkSession, paths: LakePaths, run: RunInfo, report: "RefreshReport"):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for stream in BRONZE_STREAMS:
-                _silver_stream_batch(spark, paths, stream, run, batch, batch_id)
+                _silver_stream_batch(spark, paths, stream, run, batch, batch_id, report)
         finally:
             batch.unpersist()
     return handle
 
 
 def _silver_stream_batch(spark: SparkSession, paths: LakePaths, stream: str, run: RunInfo,
-                         batch: DataFrame, batch_id: int) -> None:
+                         batch: DataFrame, batch_id: int, report: "RefreshReport") -> None:
     table = paths.table(SILVER_TABLES[stream])
     typed = silver_typed(batch, stream)
     if _exists(spark, table):
@@ -84,17 +91,43 @@ def _silver_stream_batch(spark: SparkSession, paths: LakePaths, stream: str, run
         dates = typed.select("date_partition").distinct()
         earlier = earlier.join(dates, on="date_partition", how="left_semi")
         typed = typed.join(earlier.select(*typed.columns), on=typed.columns, how="left_anti")
-    checked = enforce(typed, SILVER_TABLES[stream], silver_rules(stream))
+    rules = silver_rules(stream)
+    drop_rules = [r for r in rules if r.action == "drop"]
+    observed = Observation(f"{SILVER_TABLES[stream]}_{batch_id}")
+    if drop_rules:
+        typed = typed.observe(observed, *[F.count_if(r.violated()).alias(r.name)
+                                          for r in drop_rules])
+    checked = enforce(typed, SILVER_TABLES[stream], rules)
     out = with_silver_audit(checked, run)
     write_batch(out.repartition("date_partition", "_cdc_operation"), table, batch_id)
+    if drop_rules:
+        for name, count in observed.get.items():
+            report.add(SILVER_TABLES[stream], name, count)
+
+
+@dataclass
+class RefreshReport:
+    """What a refresh published and what its drop and warn rules counted."""
+
+    tables: dict[str, str] = field(default_factory=dict)
+    rule_counts: dict[tuple[str, str], int] = field(default_factory=dict)
+
+    def add(self, table: str, rule: str, count: int) -> None:
+        key = (table, rule)
+        self.rule_counts[key] = self.rule_counts.get(key, 0) + int(count)
 
 
 def refresh_lake(spark: SparkSession, landing_root: str, lake_root: str,
-                 run: RunInfo | None = None) -> dict[str, str]:
-    """Take new landing files through every layer, then stop.  Returns table paths."""
+                 run: RunInfo | None = None) -> RefreshReport:
+    """Take new landing files through every layer, then stop.
+
+    Returns the published table paths and the rows dropped (silver amount rule) and
+    warned about (fact status rule) in this run.
+    """
     apply_session_settings(spark)
     run = run or RunInfo()
     paths = LakePaths(lake_root)
+    report = RefreshReport()
 
     landing = landing_file_stream(spark, landing_root)
     q = (landing.writeStream.option("checkpointLocation", paths.checkpoint("bronze"))
@@ -102,27 +135,33 @@ def refresh_lake(spark: SparkSession, landing_root: str, lake_root: str,
     q.awaitTermination()
 
     if not _exists(spark, paths.table("bronze")):
-        return {}
+        return report
     bronze_schema = spark.read.parquet(paths.table("bronze")).schema
     rows = spark.readStream.schema(bronze_schema).parquet(paths.table("bronze"))
     q = (rows.writeStream.option("checkpointLocation", paths.checkpoint("silver"))
-         .foreachBatch(_silver_batch(spark, paths, run)).trigger(**AVAILABLE_NOW).start())
+         .foreachBatch(_silver_batch(spark, paths, run, report)).trigger(**AVAILABLE_NOW).start())
     q.awaitTermination()
 
     deposits = _silver_or_empty(spark, paths, "deposit")
     withdrawals = _silver_or_empty(spark, paths, "withdrawals")
-    fact = transaction_fact(deposits, withdrawals)
+    warned = Observation("fact_warnings")
+    fact = transaction_fact(deposits, withdrawals).observe(
+        warned, *[F.count_if(r.violated()).alias(r.name) for r in fact_rules()
+                  if r.action == "warn"])
     fact_sorted = fact.repartitionByRange("currency", "transaction_type").sortWithinPartitions(
         "currency", "transaction_type")
     published_fact = publish(fact_sorted, paths.table("fact"), paths.staging)
+    for name, count in warned.get.items():
+        report.add("fact", name, count)
     publish(sum_daily_amounts(published_fact), paths.table("daily_amounts"), paths.staging)
-    return {name: paths.table(name) for name in
-            ["bronze", *SILVER_TABLES.values(), "fact", "daily_amounts"]}
+    report.tables = {name: paths.table(name) for name in
+                     ["bronze", *SILVER_TABLES.values(), "fact", "daily_amounts"]}
+    return report
 
 
 def _silver_or_empty(spark: SparkSession, paths: LakePaths, stream: str) -> DataFrame:
     table = paths.table(SILVER_TABLES[stream])
     if _exists(spark, table):
         return spark.read.parquet(table).drop("batch_id")
-    no_rows = spark.read.parquet(paths.table("bronze")).limit(0)
+    no_rows = spark.read.parquet(paths.table("bronze")).drop("batch_id").limit(0)
     return with_silver_audit(silver_typed(no_rows, stream), RunInfo())

@@ -7,7 +7,7 @@ from changelake.plans.reference import available, reference_sql
 
 from comparison import assert_same_rows
 
-AUDIT = ["_ts_silver_started", "_batch_id"]
+AUDIT = ["_ts_silver_started", "_batch_id", "ts_bronze_process_started", "batch_id"]
 
 REPORTS = {
     "daily_amounts": marts.daily_amounts,
@@ -63,6 +63,8 @@ REPORTS = {
     "replay_schedule": sources.replay_schedule,
     "freshness_breaches": monitoring.freshness_breaches,
     "daily_net_flow": history.daily_net_flow,
+    "bronze_ingest": lake.bronze_ingest,
+    "typed_envelope_decode": topics.typed_envelope_decode,
 }
 
 

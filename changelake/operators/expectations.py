@@ -18,7 +18,6 @@ must stay exactly where it is written, above the rows it is meant to see.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,32 +25,48 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
+    """A named SQL predicate over a table's columns and what a violation does."""
+
     name: str
-    predicate: Column
+    predicate: str
     action: str = "fail"  # fail | drop | warn
 
+    def violated_sql(self) -> str:
+        return f"NOT coalesce(({self.predicate}), false)"
+
     def violated(self) -> Column:
-        return ~F.coalesce(self.predicate, F.lit(False))
+        return F.expr(self.violated_sql())
+
+    def holds(self) -> Column:
+        """TRUE for a row that passes (NULL counts as a violation)."""
+        return F.expr(f"coalesce(({self.predicate}), false)")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def expect_not_null(columns: list[str], name: str = "is_not_null", action: str = "fail") -> Rule:
-    pred = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
-    return Rule(name, pred, action)
+    return Rule(name, " AND ".join(f"{_quoted(c)} IS NOT NULL" for c in columns), action)
 
 
 def expect_in_set(column: str, values: list[str], name: str, action: str = "fail") -> Rule:
-    return Rule(name, F.col(column).isin(*values), action)
+    return Rule(name, f"{_quoted(column)} IN ({', '.join(_literal(v) for v in values)})", action)
 
 
-def expect_or_fail(name: str, predicate: Column) -> Rule:
+def expect_or_fail(name: str, predicate: str) -> Rule:
     return Rule(name, predicate, "fail")
 
 
-def expect_or_drop(name: str, predicate: Column) -> Rule:
+def expect_or_drop(name: str, predicate: str) -> Rule:
     return Rule(name, predicate, "drop")
 
 
-def expect_or_warn(name: str, predicate: Column) -> Rule:
+def expect_or_warn(name: str, predicate: str) -> Rule:
     return Rule(name, predicate, "warn")
 
 
@@ -63,31 +78,28 @@ def failure_message(table: str, rule: Rule) -> str:
     return f"expectation {rule.name} failed on {table}"
 
 
-def _pin() -> Column:
-    """Always TRUE, but non-deterministic: pins a filter in place (see module docs)."""
-    return F.spark_partition_id() >= F.lit(0)
+# Always TRUE, but non-deterministic: pins a filter in place (see module docs).
+PIN = "spark_partition_id() >= 0"
 
 
-def _fail_guard(table: str, rules: list[Rule], pinned: bool = True) -> Column | None:
+def _fail_guard_sql(table: str, rules: list[Rule], pinned: bool = True) -> str | None:
     fail_rules = [r for r in rules if r.action == "fail"]
     if not fail_rules:
         return None
-    guard = None
-    for rule in fail_rules:
-        raise_it = F.raise_error(F.lit(failure_message(table, rule)))
-        guard = (F.when(rule.violated(), raise_it) if guard is None
-                 else guard.when(rule.violated(), raise_it))
-    passes = _pin() if pinned else F.lit(True)
-    return guard.otherwise(passes).cast("boolean")
+    branches = " ".join(
+        f"WHEN {r.violated_sql()} THEN raise_error({_literal(failure_message(table, r))})"
+        for r in fail_rules)
+    return f"CASE {branches} ELSE {PIN if pinned else 'true'} END"
 
 
 def enforce(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
     """Apply fail rules (raise), then drop rules (filter).  Warn rules pass rows through."""
-    guard = _fail_guard(table, rules)
-    checked = df if guard is None else df.where(guard)
-    for rule in rules:
-        if rule.action == "drop":
-            checked = checked.where(F.coalesce(rule.predicate, F.lit(False)))
+    guard = _fail_guard_sql(table, rules)
+    checked = df if guard is None else df.where(F.expr(guard))
+    drops = [r for r in rules if r.action == "drop"]
+    if drops:
+        checked = checked.where(F.expr(" AND ".join(
+            f"coalesce(({r.predicate}), false)" for r in drops)))
     return checked
 
 
@@ -100,18 +112,14 @@ def enforce_while_deduplicating(df: DataFrame, table: str, rules: list[Rule]) ->
     produce them; an aggregate result cannot be pushed down.  A drop rule is
     computed the same way, so a row it removes is still checked by the fail rules.
     """
-    guard = _fail_guard(table, rules, pinned=False)
+    guard = _fail_guard_sql(table, rules, pinned=False) or "true"
     drops = [r for r in rules if r.action == "drop"]
-    keep = None
-    for rule in drops:
-        k = F.coalesce(rule.predicate, F.lit(False))
-        keep = k if keep is None else (keep & k)
-    aggs = [F.max(guard if guard is not None else F.lit(True)).alias("_ok"),
-            F.max(keep if keep is not None else F.lit(True)).alias("_keep")]
-    grouped = df.groupBy(*df.columns).agg(*aggs)
+    keep = " AND ".join(f"coalesce(({r.predicate}), false)" for r in drops) or "true"
+    grouped = df.groupBy(*df.columns).agg(F.expr(f"max({guard})").alias("_ok"),
+                                          F.expr(f"max({keep})").alias("_keep"))
     # Pinned like the guards: a filter of a later layer must not reach below this one
     # and hide rows from its checks.
-    return grouped.where(F.col("_ok") & F.col("_keep") & _pin()).drop("_ok", "_keep")
+    return grouped.where(F.expr(f"_ok AND _keep AND {PIN}")).drop("_ok", "_keep")
 
 
 def violation_counts(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
@@ -120,7 +128,7 @@ def violation_counts(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
     One aggregation pass computes every rule's count (partial aggregation, no shuffle
     of rows).
     """
-    aggs = [F.count_if(r.violated()).alias(f"v{i}") for i, r in enumerate(rules)]
+    aggs = [F.expr(f"count_if({r.violated_sql()})").alias(f"v{i}") for i, r in enumerate(rules)]
     counts = df.agg(*aggs)
     stacked = ", ".join(
         f"'{table}', '{r.name}', '{r.action}', v{i}" for i, r in enumerate(rules))

@@ -106,7 +106,7 @@ def silver_rules(stream: str) -> list[Rule]:
              expect_in_set("tx_status", TX_STATUSES, "has_valid_tx_status")]
     if stream == "withdrawals":
         rules.append(expect_in_set("interface", INTERFACES, "has_valid_interface"))
-    rules.append(Rule("has_valid_amount", F.col("amount") >= 0, "drop"))
+    rules.append(Rule("has_valid_amount", "amount >= 0", "drop"))
     return rules
 
 
@@ -146,7 +146,7 @@ def silver(bronze_rows: DataFrame, stream: str, run: RunInfo) -> DataFrame:
 
 def fact_rules() -> list[Rule]:
     return [expect_not_null([c for c in FACT_COLUMNS if c != "interface"]),
-            Rule("has_valid_amount", F.col("amount") >= 0, "fail"),
+            Rule("has_valid_amount", "amount >= 0", "fail"),
             expect_in_set("tx_status", TX_STATUSES, "has_valid_tx_status", action="warn")]
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..config import RunInfo, apply_session_settings
 from ..operators.expectations import enforce
-from ..sinks.tables import publish, write_batch
+from ..sinks.tables import publish, range_clustered, rebalanced, write_batch
 from ..streaming.sources import landing_file_stream
 from .lake import (
     BRONZE_COLUMNS, BRONZE_STREAMS, SILVER_TABLES, bronze, fact_rules, silver_rules,
@@ -63,8 +63,7 @@ def _bronze_batch(paths: LakePaths, run: RunInfo):
         try:
             for stream in BRONZE_STREAMS:
                 part = rows.where(F.col("stream") == stream).drop("stream")
-                clustered = part.repartition("date_partition").sortWithinPartitions(
-                    "date_partition", "op")
+                clustered = rebalanced(part, ["date_partition", "op"])
                 write_batch(clustered, f"{paths.table('bronze')}/stream={stream}", batch_id)
         finally:
             rows.unpersist()
@@ -99,7 +98,7 @@ def _silver_stream_batch(spark: SparkSession, paths: LakePaths, stream: str, run
                                           for r in drop_rules])
     checked = enforce(typed, SILVER_TABLES[stream], rules)
     out = with_silver_audit(checked, run)
-    write_batch(out.repartition("date_partition", "_cdc_operation"), table, batch_id)
+    write_batch(rebalanced(out, ["date_partition", "_cdc_operation"]), table, batch_id)
     if drop_rules:
         for name, count in observed.get.items():
             report.add(SILVER_TABLES[stream], name, count)
@@ -145,12 +144,12 @@ def refresh_lake(spark: SparkSession, landing_root: str, lake_root: str,
     deposits = _silver_or_empty(spark, paths, "deposit")
     withdrawals = _silver_or_empty(spark, paths, "withdrawals")
     warned = Observation("fact_warnings")
-    fact = transaction_fact(deposits, withdrawals).observe(
-        warned, *[F.count_if(r.violated()).alias(r.name) for r in fact_rules()
-                  if r.action == "warn"])
-    fact_sorted = fact.repartitionByRange("currency", "transaction_type").sortWithinPartitions(
-        "currency", "transaction_type")
-    published_fact = publish(fact_sorted, paths.table("fact"), paths.staging)
+    fact = range_clustered(transaction_fact(deposits, withdrawals),
+                           ["currency", "transaction_type"])
+    # Observed above the range partitioning, so its sampling pass is not counted.
+    fact = fact.observe(warned, *[F.count_if(r.violated()).alias(r.name)
+                                  for r in fact_rules() if r.action == "warn"])
+    published_fact = publish(fact, paths.table("fact"), paths.staging)
     for name, count in warned.get.items():
         report.add("fact", name, count)
     publish(sum_daily_amounts(published_fact), paths.table("daily_amounts"), paths.staging)

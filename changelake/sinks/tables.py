@@ -54,17 +54,44 @@ def publish(df: DataFrame, path: str, staging_root: str, partition_by: list[str]
     return spark.read.format(fmt).load(path)
 
 
+def range_clustered(df: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``cols`` (plus a row hash to split heavy values) and
+    sorted by ``cols`` within each partition: the layout of a clustered write."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in cols]
+    hashable = hashable_columns(df)
+    if hashable:
+        keys.append(F.xxhash64(*hashable))
+    return df.repartitionByRange(n, *keys).sortWithinPartitions(*cols)
+
+
+def hashable_columns(df: DataFrame) -> list[str]:
+    """Columns a row hash may use (Spark refuses to hash maps)."""
+    return [f.name for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+
+
+def rebalanced(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``df`` grouped by ``cols`` into evenly sized write tasks and sorted by ``cols``.
+
+    The ``rebalance`` hint lets adaptive execution split a value of ``cols`` that is
+    too large for one task and merge small ones, without a sampling pass; each file
+    then holds few values of ``cols``, in order.
+    """
+    return df.hint("rebalance", *cols).sortWithinPartitions(*cols)
+
+
 def clustered_write(df: DataFrame, path: str, cols: list[str], files: int | None = None,
                     rows_per_file: int | None = None) -> None:
     """Write files range-clustered on ``cols`` and sorted within each file.
 
-    ``repartitionByRange`` samples the data for balanced ranges, so each file covers
-    a contiguous slice of the ``cols`` order; Parquet min/max statistics then let
-    readers skip files.  ``files`` defaults to the session's shuffle partitions.
+    ``repartitionByRange`` samples the data for balanced ranges, so each file covers a
+    contiguous slice of the ``cols`` order and Parquet min/max statistics let readers
+    skip files.  A row hash is added as the last range key: a value of ``cols`` that
+    holds a large share of the rows is split across several files (which then share
+    only that boundary value) instead of landing in one task.  ``files`` defaults to
+    the session's shuffle partitions.
     """
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    writer = laid_out.write.mode("errorifexists")
+    writer = range_clustered(df, cols, files).write.mode("errorifexists")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path)
@@ -74,12 +101,22 @@ def compact(df: DataFrame, path: str, folder_cols: list[str], rows_per_file: int
             fmt: str = "parquet") -> None:
     """Rewrite ``df`` into fewer, larger files under the same folder layout.
 
-    Rows are shuffled by their folder columns (one writer per folder), and no file
-    gets more than ``rows_per_file`` rows, so a folder of n rows has at most
-    ceil(n / rows_per_file) files.  Adaptive execution splits a folder that is too
-    large for one task while the row cap still bounds each file.
+    Each row gets its position within its folder (a running count ordered by a row
+    hash, split into hash ranges so a huge folder is counted in parallel); positions
+    are cut into chunks of ``rows_per_file`` and rows are shuffled by (folder, chunk).
+    A task then holds whole chunks, so a folder of n rows gets at most
+    ceil(n / rows_per_file) files, and a folder with a third of all rows is still
+    written by many tasks.
     """
-    laid_out = df.repartition(*[F.col(c) for c in folder_cols])
+    from ..operators.sequence import running_aggregate
+    cols = df.columns
+    hashed = df.withColumn("_h", F.xxhash64(*(hashable_columns(df) or cols)))
+    positioned = running_aggregate(
+        hashed, folder_cols, [F.col("_h")], F.shiftright(F.col("_h"), 54),
+        F.lit(1).cast("bigint"), fn="sum", out="_pos")
+    chunked = positioned.withColumn(
+        "_chunk", F.floor((F.col("_pos") - 1) / F.lit(rows_per_file)).cast("bigint"))
+    laid_out = chunked.repartition(*[F.col(c) for c in folder_cols], F.col("_chunk")).select(*cols)
     (laid_out.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file)
      .partitionBy(*folder_cols).format(fmt).save(path))
 

@@ -1,6 +1,6 @@
 """Keyed current state and type 2 history (SCD2) from change logs.
 
-History contract: a version's interval ``[__START_AT, __END_AT)`` is in log sequence
+History semantics: a version's interval ``[__START_AT, __END_AT)`` is in log sequence
 units; ``__END_AT`` is the sequence of the key's next change of any kind (a delete
 included) and NULL while the version is current.  Deletes close a version and open
 none.  Exact copies of a change (same key and sequence) collapse to one, dated by the

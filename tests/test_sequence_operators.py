@@ -106,3 +106,20 @@ def test_row_position_follows_stored_order(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert all(r.pos == r.id + 1 for r in rows) and len(rows) == 5000
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    """One key holding most rows is windowed in many tasks, not one."""
+    from pyspark.sql import Window
+    rows = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.lit("cold")).alias("k"),
+        (F.col("id") * 7919 % 20000).alias("seq"), F.lit(1).cast("long").alias("one"))
+    bucket = number_bucket("seq", 500)
+    d = rows.withColumn("_b", bucket)
+    w = Window.partitionBy("k", "_b").orderBy("seq")
+    tasks = (d.withColumn("x", F.row_number().over(w)).where(F.col("k") == "hot")
+             .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert tasks > 1
+    out = running_aggregate(rows, ["k"], [F.col("seq")], bucket, F.col("one"), out="n")
+    got = {r.k: r.m for r in out.groupBy("k").agg(F.max("n").alias("m")).collect()}
+    assert got == {"hot": 16000, "cold": 4000}

@@ -77,3 +77,32 @@ def test_report_matches_statement(name, spark, folder, duck):
     df = REPORTS[name](spark, folder)
     df = df.drop(*[c for c in AUDIT if c in df.columns])
     assert_same_rows(df, duck, reference_sql(name))
+
+
+# Reports that do not read the silver tables: on the tables with nulls, repeats and
+# dirty text they must still equal their statements.  (Reports built on silver fail
+# there by design: those landing images break the silver not-null rule.)
+WITHOUT_SILVER = [
+    "app_event_current_state", "app_event_daily_counts", "currency_running_total",
+    "deposit_change_feed", "deposit_current_state", "deposit_json_defaults",
+    "flat_change_rows", "freshness_breaches", "landing_daily_counts", "late_change_count",
+    "live_currency_sums", "live_window_count", "payload_key_drift", "reader_privileges",
+    "replay_schedule", "source_row_counts", "source_row_quality", "topic_partition_stats",
+    "topic_redeliveries", "typed_envelope_decode", "user_level_change_feed",
+    "user_level_current_state", "user_levels_as_of", "user_totals", "watermark_monitor",
+    "withdrawal_current_state", "bronze_ingest",
+]
+
+
+@pytest.mark.parametrize("name", WITHOUT_SILVER)
+def test_report_matches_statement_on_dirty_tables(name, spark, odd_folder):
+    from comparison import duck_for
+    df = REPORTS[name](spark, odd_folder)
+    df = df.drop(*[c for c in AUDIT if c in df.columns])
+    assert_same_rows(df, duck_for(odd_folder), reference_sql(name))
+
+
+def test_silver_rejects_the_dirty_landing_images(spark, odd_folder):
+    from pyspark.errors import PySparkException
+    with pytest.raises(PySparkException, match="is_not_null failed on silver_deposit"):
+        lake.silver_deposit(spark, odd_folder).collect()

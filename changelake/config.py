@@ -42,6 +42,11 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/changelake/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import RunInfo, shared_dir
+from ..config import RunInfo, has_shared_dir, shared_dir
 from ..functions.parsing import (
     MONEY, bigint_from_text, change_image, int_from_text, json_string_map, money_from_text,
     normalize_operation, stream_of_landing_file, utc_timestamp)
@@ -205,7 +205,7 @@ class Lake:
     def silver(self, stream: str) -> DataFrame:
         if stream not in self._silver:
             df = silver(self.bronze((stream,)), stream, self.run)
-            if self.materialize:
+            if self.materialize and has_shared_dir(self.spark):
                 shared_dir(self.spark)
                 df = df.checkpoint(eager=True)
             self._silver[stream] = df

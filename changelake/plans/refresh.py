@@ -161,6 +161,6 @@ def refresh_lake(spark: SparkSession, landing_root: str, lake_root: str,
 def _silver_or_empty(spark: SparkSession, paths: LakePaths, stream: str) -> DataFrame:
     table = paths.table(SILVER_TABLES[stream])
     if _exists(spark, table):
-        return spark.read.parquet(table).drop("batch_id")
-    no_rows = spark.read.parquet(paths.table("bronze")).drop("batch_id").limit(0)
+        return spark.read.parquet(table).drop("batch_id", "writer")
+    no_rows = spark.read.parquet(paths.table("bronze")).drop("batch_id", "writer").limit(0)
     return with_silver_audit(silver_typed(no_rows, stream), RunInfo())

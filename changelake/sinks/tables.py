@@ -121,15 +121,20 @@ def compact(df: DataFrame, path: str, folder_cols: list[str], rows_per_file: int
      .partitionBy(*folder_cols).format(fmt).save(path))
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Idempotent batch output: a retried batch overwrites only its own folder."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+def write_batch(df: DataFrame, root: str, batch_id: int, writer: str = "main") -> None:
+    """Idempotent batch output: a retried batch overwrites only its own folder.
+
+    Several streaming queries may feed one table: each writes under its own
+    ``writer=<name>`` folder, so their batch ids never collide.
+    """
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/writer={writer}/batch_id={batch_id}")
 
 
 def read_keyed_batches(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """The keyed table kept by ``write_batch``: per key, the row of the latest batch."""
+    """The keyed table kept by ``write_batch``: per key, the row of the latest batch
+    (writers must not share keys)."""
     from ..operators.history import latest_per_key
-    rows = spark.read.parquet(root)
+    rows = spark.read.parquet(root).drop("writer")
     return latest_per_key(rows, keys, [F.col("batch_id")]).drop("batch_id")
 
 

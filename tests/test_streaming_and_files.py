@@ -184,3 +184,20 @@ def test_late_rows_are_reported(spark, tmp_path):
     # The first window closes with two rows (the row at 20 s arrived in the batch right
     # after the watermark moved and still counted); the row at 30 s was dropped late.
     assert sums[0] == 3 and rows_dropped_by_watermark(q) == 1
+
+
+def test_two_topics_feed_one_keyed_table(spark, folder, tmp_path):
+    """One live-sum query per topic (each keeps its own watermark) into one sink."""
+    schema = spark.read.parquet(f"{folder}/topic_messages.parquet").schema
+    root = str(tmp_path / "sums")
+    for stream, kind in (("deposit", "deposit"), ("withdrawals", "withdrawal")):
+        src = str(tmp_path / stream)
+        spark.read.parquet(f"{folder}/topic_messages.parquet").where(
+            F.col("topic") == f"dbserver1.crypto.{stream}").coalesce(1).write.parquet(src)
+        live_sums_query(stream_of(spark, src, schema), kind, root, str(tmp_path / f"ckpt-{stream}"),
+                        trigger=ONCE).awaitTermination()
+    table = read_keyed_batches(spark, root, ["window_start", "window_end", "currency",
+                                             "transaction_type"])
+    kinds = {r.transaction_type for r in table.select("transaction_type").distinct().collect()}
+    assert kinds == {"deposit", "withdrawal"}
+    assert table.count() == table.select("window_start", "currency", "transaction_type").distinct().count()

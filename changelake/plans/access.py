@@ -10,7 +10,7 @@ from ..operators.policies import (
     secure_transactions)
 from ..sources.tables import read_table
 from .history import utc
-from .lake import Lake
+from .lake import open_lake
 from .marts import sum_daily_amounts
 
 DEFAULT_READER = "analyst.one@example.org"
@@ -31,14 +31,14 @@ def secured_transactions(spark: SparkSession, folder: str, principal: str = DEFA
                          at: str = DEFAULT_AT) -> DataFrame:
     """The transaction fact as ``principal`` sees it at ``at``."""
     p = privileges_of(read_table(spark, folder, "access_grants"), principal, utc(at))
-    return secure_transactions(Lake(spark, folder).fact(), p)
+    return secure_transactions(open_lake(spark, folder).fact(), p)
 
 
 def daily_amounts_for_reader(spark: SparkSession, folder: str, principal: str = DEFAULT_READER,
                              at: str = DEFAULT_AT) -> DataFrame:
     """Daily amounts grouped by the real currency, then masked for non-owners."""
     p = privileges_of(read_table(spark, folder, "access_grants"), principal, utc(at))
-    daily = sum_daily_amounts(Lake(spark, folder).fact())
+    daily = sum_daily_amounts(open_lake(spark, folder).fact())
     return daily.select("date_partition", "amount_sum", "user_id",
                         column_mask("currency", p.sees_currency).alias("currency"),
                         "transaction_type")

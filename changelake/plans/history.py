@@ -11,7 +11,7 @@ from ..config import RunInfo
 from ..sinks.tables import latest_version
 from ..operators.history import collapse_copies, current_state, latest_per_key, scd2_history
 from ..operators.sequence import previous_in_sequence, running_aggregate, number_bucket
-from .lake import FACT_COLUMNS, Lake, money_sum, silver_typed
+from .lake import FACT_COLUMNS, Lake, open_lake, money_sum, silver_typed
 
 HISTORY_COLUMNS = ["date_partition", "user_id", "level", "jurisdiction", "ts_event",
                    "__START_AT", "__END_AT"]
@@ -37,12 +37,12 @@ def level_history(silver_user_level: DataFrame, keys: list[str]) -> DataFrame:
 
 def user_level_history(spark: SparkSession, folder: str) -> DataFrame:
     """SCD2 of user levels keyed by (user_id, jurisdiction), ordered by log sequence."""
-    return level_history(Lake(spark, folder).silver("user_level"), ["user_id", "jurisdiction"])
+    return level_history(open_lake(spark, folder).silver("user_level"), ["user_id", "jurisdiction"])
 
 
 def user_level_history_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """SCD2 of user levels keyed by user alone: a move closes the old jurisdiction."""
-    return level_history(Lake(spark, folder).silver("user_level"), ["user_id"])
+    return level_history(open_lake(spark, folder).silver("user_level"), ["user_id"])
 
 
 def jurisdiction_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def jurisdiction_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def user_levels_as_of(spark: SparkSession, folder: str,
                       instant: str = "2024-01-16 00:00:00") -> DataFrame:
     """Each user's level and jurisdiction from changes captured at or before ``instant``."""
-    lake = Lake(spark, folder)
+    lake = open_lake(spark, folder)
     bronze = lake.bronze(("user_level",)).where(
         F.col("ts_source_stream") <= F.lit(utc(instant)).cast("timestamp"))
     changes = silver_typed(bronze, "user_level")
@@ -80,7 +80,7 @@ def daily_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
     between.  The day axis tables hold days x levels x jurisdictions rows, independent
     of the number of users or changes.
     """
-    changes = user_level_changes(Lake(spark, folder).silver("user_level"), ["user_id"])
+    changes = user_level_changes(open_lake(spark, folder).silver("user_level"), ["user_id"])
     day_best = changes.groupBy("user_id", "date_partition").agg(
         F.max(F.struct("_sequence", "_cdc_operation", "level", "jurisdiction")).alias("_best"))
     # A user has at most one row per day here, so this window is bounded by the days.
@@ -127,18 +127,18 @@ def current_transactions_frame(lake: Lake) -> DataFrame:
 
 def current_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Latest change per (type, id); deleted transactions are absent."""
-    return current_transactions_frame(Lake(spark, folder))
+    return current_transactions_frame(open_lake(spark, folder))
 
 
 def transaction_history(spark: SparkSession, folder: str) -> DataFrame:
     """SCD2 of each transaction's versions keyed by (type, id), ordered by sequence."""
-    changes = transaction_changes(Lake(spark, folder))
+    changes = transaction_changes(open_lake(spark, folder))
     return scd2_history(changes, TX_KEYS).select(*FACT_COLUMNS, "__START_AT", "__END_AT")
 
 
 def deleted_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Deleted transactions with the image they had when deleted."""
-    deletes = Lake(spark, folder).tagged_transactions().where(
+    deletes = open_lake(spark, folder).tagged_transactions().where(
         F.col("_cdc_operation") == "DELETE")
     picked = F.min(F.struct("date_partition", "amount", "user_id", "currency",
                             "tx_status")).alias("_p")
@@ -163,7 +163,7 @@ def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_amounts_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Completed amounts per day, user, currency and type, each transaction once."""
-    current = current_transactions_frame(Lake(spark, folder))
+    current = current_transactions_frame(open_lake(spark, folder))
     return (current.where(F.col("tx_status") == "complete")
             .groupBy("date_partition", "user_id", "currency", "transaction_type")
             .agg(money_sum("amount").alias("amount_sum"))
@@ -172,7 +172,7 @@ def daily_amounts_current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_currency_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Completed deposits minus completed withdrawals per user and currency."""
-    current = current_transactions_frame(Lake(spark, folder)).where(
+    current = current_transactions_frame(open_lake(spark, folder)).where(
         F.col("tx_status") == "complete")
     zero = F.lit(0).cast("decimal(38,18)")
     sums = current.groupBy("user_id", "currency").agg(
@@ -194,7 +194,7 @@ def daily_amounts_by_level(spark: SparkSession, folder: str) -> DataFrame:
     the latest version start forward, and an equi-join on (user, start) fetches it.
     Silver is read several times here, so it is materialised once per run.
     """
-    lake = Lake(spark, folder, materialize=True)
+    lake = open_lake(spark, folder, materialize=True)
     tx = (lake.tagged_transactions()
           .where(F.col("_cdc_operation").isin("INSERT", "UPDATE")
                  & (F.col("tx_status") == "complete"))
@@ -267,7 +267,7 @@ def incremental_level_history_run(spark: SparkSession, landing_lines: DataFrame,
 def daily_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Completed deposits, withdrawals and their difference per capture day and currency,
     each transaction counted once in its current state."""
-    current = current_transactions_frame(Lake(spark, folder)).where(
+    current = current_transactions_frame(open_lake(spark, folder)).where(
         F.col("tx_status") == "complete")
     zero = F.lit(0).cast("decimal(38,18)")
     sums = current.groupBy("date_partition", "currency").agg(

@@ -219,27 +219,62 @@ class Lake:
         return transaction_fact(self.silver("deposit"), self.silver("withdrawals"))
 
 
+class StoredLake(Lake):
+    """The layers as published by ``plans.refresh.refresh_lake`` under one root.
+
+    Reports then read the stored, already checked bronze and silver tables (columnar,
+    no JSON to parse) and the published fact.
+    """
+
+    def _table(self, name: str) -> DataFrame:
+        df = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}")
+        return df.drop(*[c for c in ("writer", "batch_id") if c in df.columns])
+
+    def landing(self) -> DataFrame:
+        raise ValueError(f"{self.folder} holds published layers, not landing lines")
+
+    def bronze(self, streams: tuple[str, ...] = BRONZE_STREAMS) -> DataFrame:
+        rows = self._table("bronze").where(F.col("stream").isin(*streams))
+        return rows.select("stream", *BRONZE_COLUMNS)
+
+    def silver(self, stream: str) -> DataFrame:
+        return self._table(SILVER_TABLES[stream])
+
+    def fact(self) -> DataFrame:
+        return self._table("fact").select(*FACT_COLUMNS)
+
+
+def open_lake(spark: SparkSession, folder: str, materialize: bool = False) -> Lake:
+    """The ledger's layers in ``folder``: computed from its stored ``landing_records``
+    table, or read from the tables a refresh published there."""
+    from ..sinks.tables import path_exists
+    if path_exists(spark, f"{folder.rstrip('/')}/silver_deposit") and not path_exists(
+            spark, f"{folder.rstrip('/')}/landing_records.parquet"):
+        return StoredLake(spark, folder)
+    return Lake(spark, folder, materialize=materialize)
+
+
 # ---------------------------------------------------------------- stored-table reports
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows of the deposit, withdrawals and user level streams."""
-    return Lake(spark, folder).bronze().select("stream", *BRONZE_COLUMNS)
+    return open_lake(spark, folder).bronze().select("stream", *BRONZE_COLUMNS)
 
 
 def silver_deposit(spark: SparkSession, folder: str) -> DataFrame:
-    return Lake(spark, folder).silver("deposit")
+    return open_lake(spark, folder).silver("deposit")
 
 
 def silver_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
-    return Lake(spark, folder).silver("withdrawals")
+    return open_lake(spark, folder).silver("withdrawals")
 
 
 def silver_user_level(spark: SparkSession, folder: str) -> DataFrame:
-    return Lake(spark, folder).silver("user_level")
+    return open_lake(spark, folder).silver("user_level")
 
 
 def transaction_fact_table(spark: SparkSession, folder: str) -> DataFrame:
-    return Lake(spark, folder).fact()
+    return open_lake(spark, folder).fact()
 
 
 def money_sum(c: str | Column) -> Column:

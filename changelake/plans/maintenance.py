@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import new_work_dir
 from ..sinks.tables import clustered_write, compact
-from .lake import FACT_COLUMNS, Lake
+from .lake import FACT_COLUMNS, Lake, open_lake
 
 LANDING_COLUMNS = ["file_name", "op", "ts", "transaction", "before", "after", "source"]
 FOLDER_COLUMNS = ["stream", "ts_year", "ts_month", "ts_day"]
@@ -19,7 +19,7 @@ FOLDER_COLUMNS = ["stream", "ts_year", "ts_month", "ts_day"]
 def clustered_fact_write(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction fact written range-clustered and sorted by currency and type."""
     path = f"{new_work_dir(spark, 'clustered-fact')}/fact"
-    clustered_write(Lake(spark, folder).fact(), path, ["currency", "transaction_type"])
+    clustered_write(open_lake(spark, folder).fact(), path, ["currency", "transaction_type"])
     return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 

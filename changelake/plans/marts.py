@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.sequence import top_n_per_group
 from .calendar import date_dimension
-from .lake import Lake, money_sum
+from .lake import money_sum, open_lake
 
 # The two kinds of transaction in the fact.
 TRANSACTION_TYPE_VALUES = ("deposit", "withdrawal")
@@ -33,11 +33,11 @@ def sum_daily_amounts(fact: DataFrame) -> DataFrame:
 
 def daily_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily completed amounts per user, currency and type, for a privileged reader."""
-    return sum_daily_amounts(Lake(spark, folder).fact())
+    return sum_daily_amounts(open_lake(spark, folder).fact())
 
 
 def completed_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return completed(Lake(spark, folder).fact())
+    return completed(open_lake(spark, folder).fact())
 
 
 def daily_amounts_by_event_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def monthly_currency_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of failed transaction versions per capture day, type and currency."""
-    fact = Lake(spark, folder).fact()
+    fact = open_lake(spark, folder).fact()
     agg = fact.groupBy("date_partition", "transaction_type", "currency").agg(
         F.count(F.lit(1)).alias("total_count"),
         F.count_if(F.col("tx_status") == "failed").alias("failed_count"))
@@ -89,7 +89,7 @@ def daily_withdrawals_by_interface(spark: SparkSession, folder: str) -> DataFram
 
 def capture_date_shift_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows whose business date differs from their capture date, per day and type."""
-    fact = Lake(spark, folder).fact()
+    fact = open_lake(spark, folder).fact()
     shift = F.datediff("date_partition", F.to_date("ts_event"))
     return fact.groupBy("date_partition", "transaction_type").agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -117,7 +117,7 @@ def first_deposit_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_depositors(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` users with the largest completed deposit totals in each currency."""
-    daily = sum_daily_amounts(Lake(spark, folder).fact()).where(
+    daily = sum_daily_amounts(open_lake(spark, folder).fact()).where(
         F.col("transaction_type") == "deposit")
     totals = daily.groupBy("currency", "user_id").agg(
         money_sum("amount_sum").alias("total_amount"))
@@ -128,7 +128,7 @@ def top_depositors(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct users per capture day and type (HyperLogLog++, 1% rsd)."""
-    fact = Lake(spark, folder).fact()
+    fact = open_lake(spark, folder).fact()
     return fact.groupBy("date_partition", "transaction_type").agg(
         F.approx_count_distinct("user_id", rsd=0.01).alias("active_users"))
 
@@ -151,7 +151,7 @@ def inactive_days(spark: SparkSession, folder: str) -> DataFrame:
     and the range (a one-row aggregate that generates the days); the calendar has one
     row per day of a fixed range, so it is broadcast for the day names.
     """
-    fact = Lake(spark, folder).fact()
+    fact = open_lake(spark, folder).fact()
     active = fact.select(F.col("date_partition").alias("full_date"),
                          "transaction_type").distinct()
     days = active.agg(F.min("full_date").alias("lo"), F.max("full_date").alias("hi")).select(

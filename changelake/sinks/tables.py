@@ -22,6 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (staging output)."""
     fs, p = _fs(spark, path)

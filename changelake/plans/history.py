@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import RunInfo
-from ..sinks.tables import latest_version
 from ..operators.history import collapse_copies, current_state, latest_per_key, scd2_history
 from ..operators.sequence import previous_in_sequence, running_aggregate, number_bucket
 from .lake import FACT_COLUMNS, Lake, open_lake, money_sum, silver_typed
@@ -230,38 +229,44 @@ def daily_amounts_by_level(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ incremental level history
 
+HISTORY_BUCKETS = 64
+
+
 def incremental_level_history_run(spark: SparkSession, landing_lines: DataFrame,
-                                  state_root: str, keys: list[str] | None = None,
+                                  state_root: str, run_id: str,
+                                  keys: list[str] | None = None,
+                                  buckets: int = HISTORY_BUCKETS,
                                   run: RunInfo | None = None) -> DataFrame:
     """One run of the user level history over newly landed lines.
 
-    The run appends the new silver user level changes to a change log, rebuilds the
-    history of only the keys it touched from their whole log (so a late change with a
-    smaller sequence splits or shortens intervals, and a delete seen earlier keeps its
-    key closed), and writes a new history version that keeps every untouched key.
-    Versions are new folders: the plan never overwrites what it reads, and a retried
-    run rewrites the same version from the same log.
+    The change log and the history are partitioned by a hash bucket of the key.  A run
+    appends its silver user level changes to the log (``run=<run_id>``, replaced if the
+    run is retried), then rebuilds every bucket it touched from that bucket's whole
+    log -- so a late change with a smaller sequence splits or shortens intervals and a
+    delete seen earlier keeps its key closed -- and overwrites only those history
+    partitions.  The plan reads the log, never the history it writes.
     """
     keys = keys or ["user_id", "jurisdiction"]
     run = run or RunInfo()
+    root = state_root.rstrip("/")
     lake = Lake(spark, "", run=run, landing=landing_lines)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("key_bucket")
     changes = lake.silver("user_level").select(
         "_cdc_operation", "_sequence", "date_partition", "user_id", "level", "jurisdiction",
-        "ts_event")
-    root = state_root.rstrip("/")
-    previous = latest_version(spark, f"{root}/history")
-    version = (previous[0] + 1) if previous else 1
-    changes.write.mode("overwrite").parquet(f"{root}/changes/run={version}")
-
-    log = spark.read.parquet(f"{root}/changes").where(F.col("run") <= version).drop("run")
-    touched = changes.select(*keys).distinct()
-    rebuilt = level_history(log.join(touched, on=keys, how="left_semi"), keys)
-    if previous:
-        kept = spark.read.parquet(previous[1]).join(touched, on=keys, how="left_anti")
-        rebuilt = kept.unionByName(rebuilt)
-    path = f"{root}/history/v{version}"
-    rebuilt.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        "ts_event", bucket)
+    changes.write.mode("overwrite").partitionBy("key_bucket").parquet(
+        f"{root}/changes/run={run_id}")
+    # At most ``buckets`` small integers reach the driver.
+    touched = sorted(r.key_bucket for r in spark.read.parquet(f"{root}/changes/run={run_id}")
+                     .select("key_bucket").distinct().collect())
+    if touched:
+        log = (spark.read.parquet(f"{root}/changes").drop("run")
+               .where(F.col("key_bucket").isin(*touched)))
+        rebuilt = level_history(log, keys).withColumn("key_bucket", F.pmod(
+            F.xxhash64(*keys), F.lit(buckets)))
+        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("key_bucket").parquet(f"{root}/history"))
+    return spark.read.parquet(f"{root}/history").select(*HISTORY_COLUMNS)
 
 
 def daily_net_flow(spark: SparkSession, folder: str) -> DataFrame:

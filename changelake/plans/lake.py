@@ -130,6 +130,12 @@ def silver_typed(bronze_rows: DataFrame, stream: str, distinct: bool = True) ->
     return out.distinct() if distinct else out
 
 
+def silver_columns(stream: str) -> list[str]:
+    """The silver table's columns, in order."""
+    return ["_ts_silver_started", "_batch_id", *SILVER_PREFIX,
+            *[name for name, _ in SILVER_FIELDS[stream]]]
+
+
 def with_silver_audit(df: DataFrame, run: RunInfo) -> DataFrame:
     return df.select(F.lit(run.started).cast("timestamp").alias("_ts_silver_started"),
                      F.lit(run.batch_id).alias("_batch_id"), *df.columns)
@@ -238,7 +244,7 @@ class StoredLake(Lake):
         return rows.select("stream", *BRONZE_COLUMNS)
 
     def silver(self, stream: str) -> DataFrame:
-        return self._table(SILVER_TABLES[stream])
+        return self._table(SILVER_TABLES[stream]).select(*silver_columns(stream))
 
     def fact(self) -> DataFrame:
         return self._table("fact").select(*FACT_COLUMNS)

@@ -28,7 +28,7 @@ from ..sinks.tables import publish, range_clustered, rebalanced, write_batch
 from ..streaming.sources import landing_file_stream
 from .lake import (
     BRONZE_COLUMNS, BRONZE_STREAMS, SILVER_TABLES, bronze, fact_rules, silver_rules,
-    silver_typed, transaction_fact, with_silver_audit)
+    silver_columns, silver_typed, transaction_fact, with_silver_audit)
 from .marts import sum_daily_amounts
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -86,9 +86,11 @@ def _silver_stream_batch(spark: SparkSession, paths: LakePaths, stream: str, run
     table = paths.table(SILVER_TABLES[stream])
     typed = silver_typed(batch, stream)
     if _exists(spark, table):
-        earlier = spark.read.parquet(table).where(F.col("batch_id") < batch_id)
-        dates = typed.select("date_partition").distinct()
-        earlier = earlier.join(dates, on="date_partition", how="left_semi")
+        # An exact repeat has the same capture date: only those days of earlier batches
+        # are read (folders pruned by the date list; a batch spans few days).
+        days = [r.date_partition for r in typed.select("date_partition").distinct().collect()]
+        earlier = (spark.read.parquet(table)
+                   .where(F.col("date_partition").isin(*days) & (F.col("batch_id") < batch_id)))
         typed = typed.join(earlier.select(*typed.columns), on=typed.columns, how="left_anti")
     rules = silver_rules(stream)
     drop_rules = [r for r in rules if r.action == "drop"]
@@ -98,7 +100,8 @@ def _silver_stream_batch(spark: SparkSession, paths: LakePaths, stream: str, run
                                           for r in drop_rules])
     checked = enforce(typed, SILVER_TABLES[stream], rules)
     out = with_silver_audit(checked, run)
-    write_batch(rebalanced(out, ["date_partition", "_cdc_operation"]), table, batch_id)
+    write_batch(rebalanced(out, ["date_partition", "_cdc_operation"]), table, batch_id,
+                partition_by=["date_partition"])
     if drop_rules:
         for name, count in observed.get.items():
             report.add(SILVER_TABLES[stream], name, count)
@@ -161,6 +164,9 @@ def refresh_lake(spark: SparkSession, landing_root: str, lake_root: str,
 def _silver_or_empty(spark: SparkSession, paths: LakePaths, stream: str) -> DataFrame:
     table = paths.table(SILVER_TABLES[stream])
     if _exists(spark, table):
-        return spark.read.parquet(table).drop("batch_id", "writer")
-    no_rows = spark.read.parquet(paths.table("bronze")).drop("batch_id", "writer").limit(0)
-    return with_silver_audit(silver_typed(no_rows, stream), RunInfo())
+        return spark.read.parquet(table).select(*silver_columns(stream))
+    return with_silver_audit(silver_typed(_no_bronze_rows(spark, paths), stream), RunInfo())
+
+
+def _no_bronze_rows(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    return spark.read.parquet(paths.table("bronze")).drop("batch_id", "writer").limit(0)

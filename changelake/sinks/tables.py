@@ -126,13 +126,18 @@ def compact(df: DataFrame, path: str, folder_cols: list[str], rows_per_file: int
      .partitionBy(*folder_cols).format(fmt).save(path))
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, writer: str = "main") -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, writer: str = "main",
+                partition_by: list[str] | None = None) -> None:
     """Idempotent batch output: a retried batch overwrites only its own folder.
 
     Several streaming queries may feed one table: each writes under its own
-    ``writer=<name>`` folder, so their batch ids never collide.
+    ``writer=<name>`` folder, so their batch ids never collide.  ``partition_by``
+    adds folders below the batch (e.g. a date) that later reads can prune to.
     """
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/writer={writer}/batch_id={batch_id}")
+    out = df.write.mode("overwrite")
+    if partition_by:
+        out = out.partitionBy(*partition_by)
+    out.parquet(f"{root.rstrip('/')}/writer={writer}/batch_id={batch_id}")
 
 
 def read_keyed_batches(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import RunInfo
@@ -254,17 +254,20 @@ def incremental_level_history_run(spark: SparkSession, landing_lines: DataFrame,
     changes = lake.silver("user_level").select(
         "_cdc_operation", "_sequence", "date_partition", "user_id", "level", "jurisdiction",
         "ts_event", bucket)
-    changes.write.mode("overwrite").partitionBy("key_bucket").parquet(
-        f"{root}/changes/run={run_id}")
-    # At most ``buckets`` small integers reach the driver.
-    touched = sorted(r.key_bucket for r in spark.read.parquet(f"{root}/changes/run={run_id}")
-                     .select("key_bucket").distinct().collect())
+    # The touched buckets are observed while the log is written: at most ``buckets``
+    # small integers reach the driver.
+    seen = Observation(f"touched-{run_id}")
+    logged = changes.observe(seen, F.collect_set("key_bucket").alias("touched"))
+    (logged.hint("rebalance", "key_bucket").write.mode("overwrite").partitionBy("key_bucket")
+     .parquet(f"{root}/changes/run={run_id}"))
+    touched = sorted(seen.get.get("touched") or [])
     if touched:
         log = (spark.read.parquet(f"{root}/changes").drop("run")
                .where(F.col("key_bucket").isin(*touched)))
         rebuilt = level_history(log, keys).withColumn("key_bucket", F.pmod(
             F.xxhash64(*keys), F.lit(buckets)))
-        (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebuilt.hint("rebalance", "key_bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("key_bucket").parquet(f"{root}/history"))
     return spark.read.parquet(f"{root}/history").select(*HISTORY_COLUMNS)
 

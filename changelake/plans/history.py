@@ -97,14 +97,22 @@ def daily_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
     ends = live.where(F.col("_until").isNotNull()).select(
         F.col("_until").alias("day"), level.alias("level"), jur.alias("jurisdiction"),
         F.lit(-1).alias("d"))
-    per_day = starts.unionByName(ends).groupBy("day", "level", "jurisdiction").agg(
+    # A marker row carries the last capture day into the (small) day-axis table.
+    last = changes.agg(F.max("date_partition").alias("day")).select(
+        "day", F.lit(None).cast("int").alias("level"),
+        F.lit(None).cast("string").alias("jurisdiction"), F.lit(0).alias("d"),
+        F.lit(True).alias("_marker"))
+    events = starts.unionByName(ends).withColumn("_marker", F.lit(False)).unionByName(last)
+    per_day = events.groupBy("day", "level", "jurisdiction", "_marker").agg(
         F.sum("d").alias("delta"))
-    last_day = changes.agg(F.max("date_partition").alias("last_day"))
-    w_combo = Window.partitionBy("level", "jurisdiction").orderBy("day")
-    counts = (per_day.withColumn("users", F.sum("delta").over(
-        w_combo.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-              .withColumn("_next", F.lead("day").over(w_combo))
-              .join(F.broadcast(last_day), how="inner", on=F.col("day") <= F.col("last_day")))
+    # Days x levels x jurisdictions rows, whatever the number of users: one window
+    # over the whole table is small.
+    per_day = per_day.withColumn("last_day", F.max("day").over(Window.partitionBy()))
+    w_combo = Window.partitionBy("level", "jurisdiction", "_marker").orderBy("day")
+    counts = (per_day.where(~F.col("_marker"))
+              .withColumn("users", F.sum("delta").over(
+                  w_combo.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .withColumn("_next", F.lead("day").over(w_combo)))
     span_end = F.least(F.date_sub(F.coalesce("_next", F.date_add("last_day", 1)), 1),
                        F.col("last_day"))
     return (counts.where(F.col("users") > 0)

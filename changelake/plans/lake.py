@@ -55,7 +55,6 @@ BRONZE_TABLES = {"deposit": "bronze_deposit", "withdrawals": "bronze_withdrawal"
 
 FACT_COLUMNS = ["date_partition", "id", "amount", "user_id", "currency", "ts_event",
                 "tx_status", "interface", "transaction_type"]
-TRANSACTION_TYPES = {"deposit": "deposit", "withdrawals": "withdrawal"}
 
 
 # ---------------------------------------------------------------- landing and bronze

@@ -1,7 +1,7 @@
 -- Live changes captured more than 10 minutes after their event time, per stream and day.
 WITH changes AS (
   SELECT stream, lsn, ts_capture,
-         MIN(CAST(CAST(json_extract_string(after, '$.event_timestamp') AS TIMESTAMPTZ) AS TIMESTAMP)) AS event_ts
+         MIN(CAST(replace(json_extract_string(after, '$.event_timestamp'), '+00', '') AS TIMESTAMP)) AS event_ts
   FROM landing_lines
   WHERE stream IN ('deposit', 'withdrawals', 'user_level') AND op IN ('c', 'u')
   GROUP BY stream, lsn, ts_capture

@@ -20,7 +20,7 @@ SELECT DISTINCT
        json_extract_string(image, '$.user_id') AS user_id,
        json_extract_string(image, '$.interface') AS interface,
        json_extract_string(image, '$.currency') AS currency,
-       CAST(CAST(json_extract_string(image, '$.event_timestamp') AS TIMESTAMPTZ) AS TIMESTAMP) AS ts_event,
+       CAST(replace(json_extract_string(image, '$.event_timestamp'), '+00', '') AS TIMESTAMP) AS ts_event,
        json_extract_string(image, '$.tx_status') AS tx_status
 FROM lines
 WHERE stream IN ('deposit', 'withdrawals')

@@ -7,6 +7,6 @@ SELECT DISTINCT
        json_extract_string(image, '$.user_id') AS user_id,
        CAST(CAST(json_extract_string(image, '$.level') AS DECIMAL(38, 6)) AS INTEGER) AS level,
        json_extract_string(image, '$.jurisdiction') AS jurisdiction,
-       CAST(CAST(json_extract_string(image, '$.event_timestamp') AS TIMESTAMPTZ) AS TIMESTAMP) AS ts_event
+       CAST(replace(json_extract_string(image, '$.event_timestamp'), '+00', '') AS TIMESTAMP) AS ts_event
 FROM landing_lines
 WHERE stream = 'user_level'

@@ -9,9 +9,9 @@ import duckdb
 from changelake.sources.tables import LEDGER_TABLES
 
 
-def duck_for(folder: str):
+def duck_for(folder: str, time_zone: str = "UTC"):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for name in LEDGER_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con

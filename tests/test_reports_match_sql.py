@@ -106,3 +106,11 @@ def test_silver_rejects_the_dirty_landing_images(spark, odd_folder):
     from pyspark.errors import PySparkException
     with pytest.raises(PySparkException, match="is_not_null failed on silver_deposit"):
         lake.silver_deposit(spark, odd_folder).collect()
+
+
+def test_statements_do_not_depend_on_the_session_time_zone(folder):
+    from comparison import duck_for, rows_of_duck
+    utc, local = duck_for(folder), duck_for(folder, "America/Sao_Paulo")
+    for name in available():
+        sql = reference_sql(name)
+        assert rows_of_duck(utc, sql) == rows_of_duck(local, sql), name

@@ -201,3 +201,19 @@ def test_two_topics_feed_one_keyed_table(spark, folder, tmp_path):
     kinds = {r.transaction_type for r in table.select("transaction_type").distinct().collect()}
     assert kinds == {"deposit", "withdrawal"}
     assert table.count() == table.select("window_start", "currency", "transaction_type").distinct().count()
+
+
+def test_deposit_average_stream_appends_closed_windows(spark, folder, tmp_path):
+    from decimal import Decimal
+    from changelake.streaming.jobs import deposit_average_query
+    schema = spark.read.parquet(f"{folder}/topic_messages.parquet").schema
+    src = str(tmp_path / "deposit_topic")
+    spark.read.parquet(f"{folder}/topic_messages.parquet").where(
+        F.col("topic") == "dbserver1.crypto.deposit").coalesce(1).write.parquet(src)
+    root, ckpt = str(tmp_path / "avg"), str(tmp_path / "ckpt")
+    deposit_average_query(stream_of(spark, src, schema), root, ckpt, trigger=ONCE).awaitTermination()
+    rows = read_keyed_batches(spark, root, ["window_end", "currency"]).collect()
+    assert rows
+    assert all(isinstance(r.avg_amount, Decimal) and r.avg_amount.as_tuple().exponent == -18
+               for r in rows)
+    assert all(r.window_end.second % 10 == 0 and r.window_end.microsecond == 0 for r in rows)

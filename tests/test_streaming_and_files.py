@@ -96,6 +96,13 @@ def test_window_count_query_runs(spark, folder, tmp_path):
         F.col("topic") == "dbserver1.crypto.deposit").coalesce(1).write.parquet(src)
     root, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
     window_count_query(stream_of(spark, src, schema), root, ckpt, trigger=ONCE).awaitTermination()
+    # One micro-batch: nothing is late, and every closed window counts all its messages.
+    from changelake.operators.envelope import with_capture_fields
+    msgs = with_capture_fields(spark.read.parquet(src).where(F.col("value").isNotNull()))
+    want = {r.s: r.n for r in msgs.groupBy(F.window("ts", "10 seconds").start.alias("s"))
+            .agg(F.count(F.lit(1)).alias("n")).collect()}
+    got = {r.window_start: r.cnt for r in read_keyed_batches(spark, root, ["window_start"]).collect()}
+    assert got and all(want[k] == v for k, v in got.items())
 
 
 def _has_files(spark, path):

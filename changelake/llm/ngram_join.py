@@ -6,10 +6,9 @@
    sizes or in neighbouring ones.  Within a tile the hash space is cut into more parts
    than two linked sets can have differences, so linked sets agree entirely on some part:
    a tile row is a version under the hash of one of its parts.
-3. Rows that share a part are candidates.  Every version is first compared with the
-   version it shares most parts with; the links found join most groups of near copies
-   without looking at all their pairs.  Then versions of different groups that still
-   share a part are compared.
+3. Rows that share a part are candidates.  Every part names a few leaders.  In small parts that
+   settles all pairs; in larger ones every version is compared with the leaders it meets
+   most often, and then with the versions of other groups that it shares a part with.
 4. A comparison first bounds the overlap from above by the bit counts of hashed bitmaps;
    what passes is decided by intersecting the sorted hash arrays.
 """
@@ -33,6 +32,10 @@ from .words import mix, shingle_set
 SPARE_PARTS = 3
 #: Longest bitmap in 64-bit words; larger sets fill it more and are bounded less tightly.
 BITMAP_WORDS = 64
+#: Leaders that a part names, and leaders that a version is compared with.
+LEADERS = 4
+#: Parts by which a pair that shares several is recognised, to report it once.
+MARKS = 16
 #: Texts whose versions one task remembers, to file copies in its own rows once.
 REMEMBERED = 1 << 20
 
@@ -77,7 +80,7 @@ def part_keys(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
 
 def bitmap(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
     """Hashed bitmap of a set, as long for every set of a tile."""
-    words = min(BITMAP_WORDS, 1 << max(0, (3 * _largest(band, percent) // 64)).bit_length())
+    words = min(BITMAP_WORDS, 1 << (6 * _largest(band, percent) // 64).bit_length())
     bits = np.zeros(words * 64, np.uint8)
     bits[(shingles % np.uint64(words * 64)).astype(np.int64)] = 1
     return np.packbits(bits).view(np.int64)
@@ -137,7 +140,7 @@ def _contents(docs: DataFrame, wanted: DataFrame, words: int, percent: int) -> D
     """Hash array and bitmaps (of the even and the odd tile) of each wanted version."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            versions, arrays, even, odd = [], [], [], []
+            versions, bands, arrays, even, odd = [], [], [], [], []
             for text, version in zip(batch.column(0), batch.column(1).to_pylist()):
                 shingles = shingle_set(text.as_py(), words)
                 if not len(shingles) or version_of(shingles) != version:
@@ -145,28 +148,34 @@ def _contents(docs: DataFrame, wanted: DataFrame, words: int, percent: int) -> D
                 band = band_of(len(shingles), percent)
                 maps = {tile & 1: bitmap(shingles, tile, percent) for tile in (band, band + 1)}
                 versions.append(version)
+                bands.append(band)
                 arrays.append(shingles)
                 even.append(maps[0])
                 odd.append(maps[1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(versions, pa.int64()), _arrays(arrays), _arrays(even), _arrays(odd)],
-                ["version", "shingles", "even", "odd"])
+                [pa.array(versions, pa.int64()), pa.array(bands, pa.int32()), _arrays(arrays),
+                 _arrays(even), _arrays(odd)], ["version", "band", "shingles", "even", "odd"])
 
     return (docs.join(small_side(wanted), "doc_id").select("text", "version")
-            .mapInArrow(read, "version long, shingles array<long>, "
-                              "even array<long>, odd array<long>")
-            .dropDuplicates(["version"]))
+            .mapInArrow(read, "version long, band int, shingles array<long>, "
+                              "even array<long>, odd array<long>"))
 
 
-def _may_link(a: str, b: str, percent: int) -> F.Column:
+def _may_link(x: str, y: str, x_bits: str, y_bits: str, percent: int) -> str:
     """False only where bit counts prove that two sets overlap too little."""
-    text = f"""
-        {percent} * ({a}.size + {b}.size) <= {100 + percent} * least(
-            {a}.size - aggregate(zip_with({a}.bits, {b}.bits, (x, y) -> bit_count(x & ~y)),
-                                 0, (n, x) -> n + x),
-            {b}.size - aggregate(zip_with({a}.bits, {b}.bits, (x, y) -> bit_count(y & ~x)),
-                                 0, (n, x) -> n + x))"""
-    return F.expr(text)
+    only = "aggregate(zip_with({}, {}, (p, q) -> bit_count(p & ~q)), 0, (n, c) -> n + c)"
+    return f"""{percent} * ({x}.size + {y}.size) <= {100 + percent} * least(
+        {x}.size - {only.format(x_bits, y_bits)}, {y}.size - {only.format(y_bits, x_bits)})"""
+
+
+def _promising(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their bitmaps, taken from a tile that both are in, let pass."""
+    bits = contents.selectExpr("version", "band", "size(shingles) AS size", "even", "odd")
+    pick = "if(greatest(x.band, y.band) & 1 = 0, {0}.even, {0}.odd)"
+    return (pairs.join(bits.alias("x"), F.expr("a = x.version"))
+            .join(bits.alias("y"), F.expr("b = y.version"))
+            .where("abs(x.band - y.band) <= 1")
+            .where(_may_link("x", "y", pick.format("x"), pick.format("y"), percent)).select("a", "b"))
 
 
 def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
@@ -216,26 +225,37 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     contents = stored(_contents(texts, wanted.select("doc_id", "version"), words, percent),
                       "shingle-arrays")
 
-    leaders = shared.groupBy("part").agg(F.min("version").alias("leader"))
-    nearest = (shared.join(leaders, "part").where("version > leader")
-               .groupBy("version", "leader").count()
-               .groupBy("version").agg(F.max_by("leader", "count").alias("leader")))
-    links = stored(_linked(nearest.toDF("a", "b"), contents, percent), "links")
+    parts = shared.groupBy("part").agg(
+        F.count("*").alias("n"), F.array_distinct(F.array(*[F.min_by(
+            "version", F.xxhash64("version", F.lit(n))) for n in range(LEADERS)])).alias("leaders"))
+    met = (shared.join(parts, "part").withColumn("settled", F.expr("size(leaders) >= n - 1"))
+           .withColumn("leader", F.explode("leaders")).where("version != leader")
+           .groupBy("version", "leader").agg(F.bool_or("settled").alias("settled"), F.count("*").alias("n")))
+    order = F.row_number().over(Window.partitionBy("version").orderBy(F.desc("n"), "leader"))
+    nearest = (met.withColumn("order", order).where(f"settled OR order <= {LEADERS}")
+               .select(F.least("version", "leader").alias("a"), F.greatest("version", "leader").alias("b"))
+               .distinct())
+    nearest = stored(_promising(nearest, contents, percent), "pairs")
+    links = stored(_linked(nearest, contents, percent), "links")
     groups = connected_components(links)
 
     rows = (shared.join(wanted.select("version", "size"), "version")
             .join(groups.withColumnRenamed("node", "version"), "version", "left")
             .withColumn("group", F.coalesce("component", "version")))
     mixed = (rows.groupBy("part").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low < high").select("part"))
+             .where("low < high").join(parts.where("size(leaders) < n - 1"), "part").select("part"))
+    open_rows = stored(rows.join(mixed, "part").select("part", "version", "group", "size"), "open-rows")
+    marks = open_rows.groupBy("version").agg(F.slice(F.sort_array(F.collect_list("part")), 1, MARKS)
+                                             .alias("marks"))
     tiles = stored(
-        rows.join(mixed, "part").join(contents.select("version", "even", "odd"), "version")
-        .select("part", "version", "group", "size",
+        open_rows.join(marks, "version").join(contents.select("version", "even", "odd"), "version")
+        .select("part", "version", "group", "size", "marks",
                 F.expr("if(part & 1 = 0, even, odd)").alias("bits")), "tiles")
     across = (tiles.alias("x").join(tiles.alias("y"), F.expr("x.part = y.part"))
               .where("x.group < y.group")
               .where(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
-              .where(_may_link("x", "y", percent))
+              .where(_may_link("x", "y", "x.bits", "y.bits", percent))
+              .where("NOT exists(x.marks, p -> p < x.part AND array_contains(y.marks, p))")
               .select(F.col("x.version").alias("a"), F.col("y.version").alias("b")).distinct())
     links = links.union(stored(_linked(across, contents, percent), "links"))
 

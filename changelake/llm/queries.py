@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontaminate, language, line_dedup, ngram_join, packing, token_counts, url_rules,
+from . import (decontaminate, language, line_dedup, ngram_join, packing, passages, token_counts, url_rules,
                vector_search)
 
 #: Address rules: action, host (with its subdomains) and start of the path.
@@ -69,3 +69,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the lines that over a tenth of their source's documents repeat."""
     return line_dedup.drop_boilerplate(_table(spark, folder, "documents"), counts=True)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 50-word windows that an earlier document holds, as digests."""
+    found = passages.drop_repeated_passages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

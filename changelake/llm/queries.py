@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontaminate, language, line_dedup, ngram_join, packing, passages, token_counts, url_rules,
-               vector_search)
+from . import (decontaminate, language, line_dedup, ngram_join, packing, passages, personal_data,
+               token_counts, url_rules, vector_search)
 
 #: Address rules: action, host (with its subdomains) and start of the path.
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
@@ -75,3 +75,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 50-word windows that an earlier document holds, as digests."""
     found = passages.drop_repeated_passages(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the pattern spans, and
+    all spans."""
+    docs = _table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.fit_links(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2("base_spans", 256).alias("base_sha256"), "spans")

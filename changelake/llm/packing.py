@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,39 +26,68 @@ from .token_counts import load_tokenizer
 GROUP_PIECES = 20_000
 #: Fillings tried around one piece before the best one found is taken.
 FILLINGS = 200
-#: Words whose token ids a task remembers.
-REMEMBERED = 400_000
+#: Words whose token ids a process remembers; as many older ones are kept for reuse.
+REMEMBERED = 600_000
 
 
 class WordTokens:
     """Token ids of texts for a tokenizer that splits at white space and drops it.
 
     Such a tokenizer treats each word alike wherever it stands, so words are encoded once.
+    If it also sets a final comma or full stop apart and ignores case, words of ASCII
+    letters are encoded once for all these forms.
     """
 
     def __init__(self, path: str):
         self.tokenizer = load_tokenizer(path)
-        apart = self.tokenizer.encode("a\n b", add_special_tokens=False).ids
-        if apart != self._encode(["a"])[0] + self._encode(["b"])[0]:
+        whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        if whole("a\n b") != whole("a") + whole("b"):
             raise ValueError(f"{path} keeps white space in its tokens")
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.plain = (whole("Ab,") == whole("ab") + whole(",") and whole("aB.") == whole("ab") + whole(".")
+                      and not any(t.content.isalpha() for t in special))
+        self.marks = {mark: np.array(whole(mark.decode()), "<u4").tobytes() for mark in (b",", b".", b"")}
         self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.older: dict[bytes, bytes] = {}
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {}
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+                continue
+            mark = word[-1:] if word[-1:] in self.marks else b""
+            stem = word[:-1] if mark else word
+            parts[word] = (stem.lower(), mark) if self.plain and stem.isalpha() else (word, b"")
+        new = []
+        for stem in {stem for stem, _ in parts.values()}.difference(self.known):
+            if stem in self.older:
+                self.known[stem] = self.older[stem]
+            else:
+                new.append(stem)
+        for at in range(0, len(new), 20_000):
+            some = new[at:at + 20_000]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            for word, encoding in zip(some, encoded):
+                self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+        for word, (stem, mark) in parts.items():
+            self.known[word] = self.known[stem] + self.marks[mark]
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         words = text.encode().split()
-        new = list({w for w in words if w not in self.known})
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(set(words))
-        for at in range(0, len(new), 20_000):
-            some = new[at:at + 20_000]
-            for word, ids in zip(some, self._encode([w.decode() for w in some])):
-                self.known[word] = np.array(ids, "<u4").tobytes()
+            self.older, self.known, new = self.known, {}, set(words)
+        self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=2)
+def word_tokens(path: str) -> WordTokens:
+    return WordTokens(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Tokenised documents, cut only where they exceed ``capacity``.
@@ -67,7 +97,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     32-bit integers; ``with_ids=False`` leaves it null, for plans that need lengths only.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end, width = WordTokens(tokenizer_path), np.uint32(end_id).tobytes(), 4 * capacity
+        tokens, end, width = word_tokens(tokenizer_path), np.uint32(end_id).tobytes(), 4 * capacity
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         for batch in batches:

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from changelake.llm import packing
 from changelake.llm.packing import (
     best_fit, bin_completion, packed_documents, packed_sequences, token_pieces)
 from changelake.llm.token_counts import load_tokenizer, spliced_ids, token_counts
@@ -45,6 +46,17 @@ def test_token_counts(spark):
     assert token_counts(docs.where("false"), BYTE_LEVEL).collect() == []
 
 
+def test_word_by_word_equals_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 50)
+    rng = random.Random(11)
+    tokens, whole = packing.WordTokens(WORD_LEVEL), load_tokenizer(WORD_LEVEL)
+    parts = ["The", "the,", "THE.", "don't", "J\u030c", "<|STARTOFTEXT|>", "<|startoftext|>,", "x..", ".", ",",
+             "a1.", "e\u0301,", "É.", "\u0301", "It's,", "\xa0b", "it.s", "A", "İ", "ΑΣ", "ΑΣ."]
+    for _ in range(500):
+        text = rng.choice([" ", "\n", " \t "]).join(rng.choices(parts, k=9) + [str(rng.random())])
+        assert np.frombuffer(tokens.ids(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_keeps_every_token(spark):
     rng = random.Random(7)
     texts = ODD + [made_up_text(rng, rng.choice([3, 30, 90, 400])) for _ in range(60)]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from .tables import small_side, stored
+from .tables import small_side, stored, text_sample
 
 BUCKETS = 1 << 16
 #: Neighbouring trigrams repeat each other's evidence; their log-likelihoods are scaled so.
@@ -60,12 +60,12 @@ def fit_text_model(docs: DataFrame, text_col: str = "text", label_col: str = "la
                    sample_rows: int = 2000, sample_chars: int = 20_000) -> TextModel:
     """Fit the trigram model on a sample of labelled rows.
 
-    The driver receives at most ``sample_rows`` rows, chosen by hash, and ``sample_chars``
+    The driver receives at most ``sample_rows`` different texts, chosen by hash, and ``sample_chars``
     characters of each.  Without labelled rows every text is of unknown language.
     """
-    rows = (docs.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0))
-            .select(F.col(label_col).alias("label"), F.substring(text_col, 1, sample_chars).alias("text"))
-            .orderBy(F.xxhash64("text")).limit(sample_rows).collect())
+    labelled = docs.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0)).select(
+        F.col(label_col).alias("label"), F.col(text_col).alias("text"))
+    rows = text_sample(labelled, sample_rows, sample_chars, "label")
     languages = tuple(sorted({r.label for r in rows}))
     counts = np.full((BUCKETS, len(languages) + 1), 0.05)
     for row in rows:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import text_sample
+
 KINDS = ("email", "ip", "card", "phone", "id")
 ROUNDS = 20
 #: Characters by which tokens are similar, from the end of their letters and digits.
@@ -142,13 +144,12 @@ def fit_links(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000,
               sample_chars: int = 20_000) -> LinkModel:
     """Fit the field piece by piece on a sample of texts labelled by the patterns.
 
-    The driver receives at most ``sample_rows`` rows with a digit or ``@``, chosen by hash,
+    The driver receives at most ``sample_rows`` different texts with a digit or ``@``, chosen by hash,
     and ``sample_chars`` characters of each.  The shape weights are a logistic regression; an
     agreement weight is the log odds with which linked tokens agree beyond chance.
     """
-    rows = (docs.where(F.col(text_col).rlike("[0-9@]"))
-            .select(F.substring(text_col, 1, sample_chars).alias("text"))
-            .orderBy(F.xxhash64("text")).limit(sample_rows).collect())
+    rows = text_sample(docs.where(F.col(text_col).rlike("[0-9@]")).select(F.col(text_col).alias("text")),
+                       sample_rows, sample_chars)
     read = [read_document(r.text, pattern_spans(r.text)) for r in rows]
     features = np.concatenate([d.features for d in read] or [np.zeros((0, 11))])
     known = np.concatenate([d.known for d in read] or [np.zeros(0, bool)])

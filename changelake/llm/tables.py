@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from changelake.config import new_work_dir
@@ -25,3 +25,17 @@ def small_side(frame: DataFrame, row_bytes: int = 32) -> DataFrame:
     Spark, which then shuffles both sides and splits skewed keys."""
     limit = min(SMALL_ROWS, SMALL_BYTES // row_bytes)
     return F.broadcast(frame) if frame.limit(limit + 1).count() <= limit else frame
+
+
+def text_sample(rows: DataFrame, n: int, chars: int, *keep: str) -> list[Row]:
+    """At most ``n`` different texts, chosen by hash, with the columns ``keep``.
+
+    ``rows`` has a column ``text``, of which ``chars`` characters are returned.
+    """
+    key = F.xxhash64("text")
+    last = rows.select(key.alias("key")).distinct().orderBy("key").limit(n).agg(F.max("key")).first()[0]
+    if last is None:
+        return []
+    return (rows.where(key <= last).withColumn("key", key)
+            .groupBy("key").agg(F.first(F.struct(F.substring("text", 1, chars).alias("text"), *keep)).alias("row"))
+            .select("row.*").collect())

@@ -32,10 +32,12 @@ from .words import mix, shingle_set
 SPARE_PARTS = 3
 #: Longest bitmap in 64-bit words; larger sets fill it more and are bounded less tightly.
 BITMAP_WORDS = 64
+#: Words of the short bitmap that tile rows carry.
+BRIEF_WORDS = 16
 #: Leaders that a part names, and leaders that a version is compared with.
 LEADERS = 4
 #: Parts by which a pair that shares several is recognised, to report it once.
-MARKS = 16
+MARKS = 6
 #: Texts whose versions one task remembers, to file copies in its own rows once.
 REMEMBERED = 1 << 20
 
@@ -80,7 +82,10 @@ def part_keys(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
 
 def bitmap(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
     """Hashed bitmap of a set, as long for every set of a tile."""
-    words = min(BITMAP_WORDS, 1 << (6 * _largest(band, percent) // 64).bit_length())
+    return _bits(shingles, min(BITMAP_WORDS, 1 << (6 * _largest(band, percent) // 64).bit_length()))
+
+
+def _bits(shingles: np.ndarray, words: int) -> np.ndarray:
     bits = np.zeros(words * 64, np.uint8)
     bits[(shingles % np.uint64(words * 64)).astype(np.int64)] = 1
     return np.packbits(bits).view(np.int64)
@@ -140,7 +145,7 @@ def _contents(docs: DataFrame, wanted: DataFrame, words: int, percent: int) -> D
     """Hash array and bitmaps (of the even and the odd tile) of each wanted version."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            versions, bands, arrays, even, odd = [], [], [], [], []
+            versions, bands, arrays, even, odd, brief = [], [], [], [], [], []
             for text, version in zip(batch.column(0), batch.column(1).to_pylist()):
                 shingles = shingle_set(text.as_py(), words)
                 if not len(shingles) or version_of(shingles) != version:
@@ -152,30 +157,33 @@ def _contents(docs: DataFrame, wanted: DataFrame, words: int, percent: int) -> D
                 arrays.append(shingles)
                 even.append(maps[0])
                 odd.append(maps[1])
+                brief.append(_bits(shingles, BRIEF_WORDS))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(versions, pa.int64()), pa.array(bands, pa.int32()), _arrays(arrays),
-                 _arrays(even), _arrays(odd)], ["version", "band", "shingles", "even", "odd"])
+                 _arrays(even), _arrays(odd), _arrays(brief)],
+                ["version", "band", "shingles", "even", "odd", "brief"])
 
     return (docs.join(small_side(wanted), "doc_id").select("text", "version")
             .mapInArrow(read, "version long, band int, shingles array<long>, "
-                              "even array<long>, odd array<long>"))
+                              "even array<long>, odd array<long>, brief array<long>"))
 
 
-def _may_link(x: str, y: str, x_bits: str, y_bits: str, percent: int) -> str:
-    """False only where bit counts prove that two sets overlap too little."""
-    only = "aggregate(zip_with({}, {}, (p, q) -> bit_count(p & ~q)), 0, (n, c) -> n + c)"
+def _may_link(x: str, y: str, only_x: str, only_y: str, percent: int) -> str:
+    """False only where bits that one bitmap has alone prove too small an overlap."""
     return f"""{percent} * ({x}.size + {y}.size) <= {100 + percent} * least(
-        {x}.size - {only.format(x_bits, y_bits)}, {y}.size - {only.format(y_bits, x_bits)})"""
+        {x}.size - ({only_x}), {y}.size - ({only_y}))"""
 
 
 def _promising(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that their bitmaps, taken from a tile that both are in, let pass."""
     bits = contents.selectExpr("version", "band", "size(shingles) AS size", "even", "odd")
-    pick = "if(greatest(x.band, y.band) & 1 = 0, {0}.even, {0}.odd)"
-    return (pairs.join(bits.alias("x"), F.expr("a = x.version"))
+    own = "if(greatest(x.band, y.band) & 1 = 0, {0}.even, {0}.odd)"
+    only = lambda p, q: (f"aggregate(zip_with({own.format(p)}, {own.format(q)}, "
+                         "(v, w) -> bit_count(v & ~w)), 0, (n, c) -> n + c)")
+    return (bits.alias("x").join(small_side(pairs), F.expr("a = x.version"))
             .join(bits.alias("y"), F.expr("b = y.version"))
             .where("abs(x.band - y.band) <= 1")
-            .where(_may_link("x", "y", pick.format("x"), pick.format("y"), percent)).select("a", "b"))
+            .where(_may_link("x", "y", only("x", "y"), only("y", "x"), percent)).select("a", "b"))
 
 
 def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
@@ -190,7 +198,9 @@ def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     arrays = contents.select("version", "shingles")
-    both = (pairs.join(arrays.toDF("a", "left"), "a").join(arrays.toDF("b", "right"), "b")
+    ends = small_side(stored(pairs.select("b").distinct(), "pair-ends"))
+    both = (arrays.toDF("a", "left").join(small_side(pairs), "a")
+            .join(arrays.toDF("b", "right").join(ends, "b", "left_semi"), "b")
             .select("a", "b", "left", "right"))
     return both.mapInArrow(decide, "a long, b long")
 
@@ -235,7 +245,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nearest = (met.withColumn("order", order).where(f"settled OR order <= {LEADERS}")
                .select(F.least("version", "leader").alias("a"), F.greatest("version", "leader").alias("b"))
                .distinct())
-    nearest = stored(_promising(nearest, contents, percent), "pairs")
+    nearest = stored(_promising(stored(nearest, "met"), contents, percent), "pairs")
     links = stored(_linked(nearest, contents, percent), "links")
     groups = connected_components(links)
 
@@ -247,16 +257,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     open_rows = stored(rows.join(mixed, "part").select("part", "version", "group", "size"), "open-rows")
     marks = open_rows.groupBy("version").agg(F.slice(F.sort_array(F.collect_list("part")), 1, MARKS)
                                              .alias("marks"))
-    tiles = stored(
-        open_rows.join(marks, "version").join(contents.select("version", "even", "odd"), "version")
-        .select("part", "version", "group", "size", "marks",
-                F.expr("if(part & 1 = 0, even, odd)").alias("bits")), "tiles")
+    brief = [f"b{n}" for n in range(BRIEF_WORDS)]
+    tiles = (open_rows.join(marks, "version")
+             .join(contents.select("version", *[F.col("brief")[n].alias(b) for n, b in enumerate(brief)]),
+                   "version"))
+    only = lambda p, q: " + ".join(f"bit_count({p}.{b} & ~{q}.{b})" for b in brief)
     across = (tiles.alias("x").join(tiles.alias("y"), F.expr("x.part = y.part"))
               .where("x.group < y.group")
               .where(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)")
-              .where(_may_link("x", "y", "x.bits", "y.bits", percent))
+              .where(_may_link("x", "y", only("x", "y"), only("y", "x"), percent))
               .where("NOT exists(x.marks, p -> p < x.part AND array_contains(y.marks, p))")
               .select(F.col("x.version").alias("a"), F.col("y.version").alias("b")).distinct())
+    across = stored(_promising(stored(across, "met"), contents, percent), "pairs")
     links = links.union(stored(_linked(across, contents, percent), "links"))
 
     groups = stored(connected_components(links).withColumnRenamed("node", "version"), "groups")

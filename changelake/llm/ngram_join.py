@@ -27,9 +27,11 @@ from .components import connected_components
 from .tables import small_side, stored
 from .words import mix, shingle_set
 
-#: Parts beyond the possible differences.  A version with no more empty parts than this
-#: shares a part that is not empty with every partner; others also file empty parts.
-SPARE_PARTS = 3
+#: A tile has this many parts beyond the possible differences, and one more for every so many
+#: differences.  Two linked sets then agree on more parts than hold fewer than two elements,
+#: which a common line could fill; only sets with unusually many such parts file them too.
+SPARE_PARTS = 4
+SPARE_SHARE = 6
 #: Longest bitmap in 64-bit words; larger sets fill it more and are bounded less tightly.
 BITMAP_WORDS = 64
 #: Words of the short bitmap that tile rows carry.
@@ -51,9 +53,9 @@ def _largest(band: int, percent: int) -> int:
     return int(math.exp((band + 1) * math.log(100 / percent) * (1 + 1e-9)) * (1 + 1e-9))
 
 
-def differences(band: int, percent: int) -> int:
-    """Most elements in just one of two linked sets of at most this band's sizes."""
-    return (100 - percent) * 2 * _largest(band, percent) // (100 + percent)
+def differences(size: int, largest: int, percent: int) -> int:
+    """Most elements in just one of two linked sets, given one size and a bound on both."""
+    return (100 - percent) * (size + min(largest, 100 * size // percent)) // (100 + percent)
 
 
 def version_of(shingles: np.ndarray) -> int:
@@ -63,17 +65,21 @@ def version_of(shingles: np.ndarray) -> int:
 
 def part_keys(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
     """The tile rows of a set in one band; the lowest bit tells odd bands from even ones."""
-    allowed = differences(band, percent)
+    largest = _largest(band, percent)
+    allowed = differences(largest, largest, percent)
     if not allowed:
         return np.empty(0, np.int64)
-    parts = allowed + 1 + SPARE_PARTS
+    parts = allowed + SPARE_PARTS + allowed // SPARE_SHARE
     part = (shingles >> np.uint64(32)) % np.uint64(parts)
     order = np.argsort(part, kind="stable")
     part = part[order]
     starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
     sums = np.add.reduceat(mix(shingles[order]), starts)
     used = part[starts]
-    if parts - len(used) > SPARE_PARTS:
+    full = np.diff(np.append(starts, len(part))) > 1
+    if parts - full.sum() < parts - differences(len(shingles), largest, percent):
+        used, sums = used[full], sums[full]
+    else:
         empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), used)
         used, sums = np.concatenate((used, empty)), np.concatenate((sums, np.zeros_like(empty)))
     keys = mix(sums + mix(used * np.uint64(1009) + np.uint64(band + 1)))

@@ -233,7 +233,7 @@ class StoredLake(Lake):
 
     def _table(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}")
-        return df.drop(*[c for c in ("writer", "batch_id") if c in df.columns])
+        return df.drop(*[c for c in ("writer", "sink_batch") if c in df.columns])
 
     def landing(self) -> DataFrame:
         raise ValueError(f"{self.folder} holds published layers, not landing lines")

@@ -71,18 +71,24 @@ def _bronze_batch(paths: LakePaths, run: RunInfo):
 
 
 def _silver_batch(spark: SparkSession, paths: LakePaths, run: RunInfo, report: "RefreshReport"):
+    """Every stream is checked and staged before the first table changes, so a rule that
+    fails for one leaves all of them as they were."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for stream in BRONZE_STREAMS:
-                _silver_stream_batch(spark, paths, stream, run, batch, batch_id, report)
+            staged = {SILVER_TABLES[stream]: _stage_silver(spark, paths, stream, run, batch, batch_id, report)
+                      for stream in BRONZE_STREAMS}
+            for table, rows in staged.items():
+                if not rows.isEmpty():  # a partitioned write of no rows leaves a folder without schema
+                    write_batch(rebalanced(rows, ["date_partition", "_cdc_operation"]), paths.table(table),
+                                batch_id, partition_by=["date_partition"])
         finally:
             batch.unpersist()
     return handle
 
 
-def _silver_stream_batch(spark: SparkSession, paths: LakePaths, stream: str, run: RunInfo,
-                         batch: DataFrame, batch_id: int, report: "RefreshReport") -> None:
+def _stage_silver(spark: SparkSession, paths: LakePaths, stream: str, run: RunInfo,
+                  batch: DataFrame, batch_id: int, report: "RefreshReport") -> DataFrame:
     table = paths.table(SILVER_TABLES[stream])
     typed = silver_typed(batch, stream)
     if _exists(spark, table):
@@ -90,7 +96,7 @@ def _silver_stream_batch(spark: SparkSession, paths: LakePaths, stream: str, run
         # are read (folders pruned by the date list; a batch spans few days).
         days = [r.date_partition for r in typed.select("date_partition").distinct().collect()]
         earlier = (spark.read.parquet(table)
-                   .where(F.col("date_partition").isin(*days) & (F.col("batch_id") < batch_id)))
+                   .where(F.col("date_partition").isin(*days) & (F.col("sink_batch") < batch_id)))
         typed = typed.join(earlier.select(*typed.columns), on=typed.columns, how="left_anti")
     rules = silver_rules(stream)
     drop_rules = [r for r in rules if r.action == "drop"]
@@ -100,11 +106,12 @@ def _silver_stream_batch(spark: SparkSession, paths: LakePaths, stream: str, run
                                           for r in drop_rules])
     checked = enforce(typed, SILVER_TABLES[stream], rules)
     out = with_silver_audit(checked, run)
-    write_batch(rebalanced(out, ["date_partition", "_cdc_operation"]), table, batch_id,
-                partition_by=["date_partition"])
+    staged = f"{paths.staging}/{SILVER_TABLES[stream]}-{run.batch_id}-{batch_id}"
+    out.write.mode("overwrite").parquet(staged)
     if drop_rules:
         for name, count in observed.get.items():
             report.add(SILVER_TABLES[stream], name, count)
+    return spark.read.schema(out.schema).parquet(staged)
 
 
 @dataclass
@@ -169,4 +176,4 @@ def _silver_or_empty(spark: SparkSession, paths: LakePaths, stream: str) -> Data
 
 
 def _no_bronze_rows(spark: SparkSession, paths: LakePaths) -> DataFrame:
-    return spark.read.parquet(paths.table("bronze")).drop("batch_id", "writer").limit(0)
+    return spark.read.parquet(paths.table("bronze")).drop("sink_batch", "writer").limit(0)

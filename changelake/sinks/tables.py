@@ -132,12 +132,13 @@ def write_batch(df: DataFrame, root: str, batch_id: int, writer: str = "main",
 
     Several streaming queries may feed one table: each writes under its own
     ``writer=<name>`` folder, so their batch ids never collide.  ``partition_by``
-    adds folders below the batch (e.g. a date) that later reads can prune to.
+    adds folders below the batch (e.g. a date) that later reads can prune to.  The batch's
+    number is read back as ``sink_batch``, beside any ``batch_id`` among the columns.
     """
     out = df.write.mode("overwrite")
     if partition_by:
         out = out.partitionBy(*partition_by)
-    out.parquet(f"{root.rstrip('/')}/writer={writer}/batch_id={batch_id}")
+    out.parquet(f"{root.rstrip('/')}/writer={writer}/sink_batch={batch_id}")
 
 
 def read_keyed_batches(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
@@ -145,7 +146,7 @@ def read_keyed_batches(spark: SparkSession, root: str, keys: list[str]) -> DataF
     (writers must not share keys)."""
     from ..operators.history import latest_per_key
     rows = spark.read.parquet(root).drop("writer")
-    return latest_per_key(rows, keys, [F.col("batch_id")]).drop("batch_id")
+    return latest_per_key(rows, keys, [F.col("sink_batch")]).drop("sink_batch")
 
 
 def latest_version(spark: SparkSession, target_path: str) -> tuple[int, str] | None:

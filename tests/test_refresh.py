@@ -6,7 +6,9 @@ from decimal import Decimal
 
 import pytest
 
+from changelake.plans.lake import open_lake
 from changelake.plans.refresh import refresh_lake
+from changelake.streaming.sources import table_stream
 
 from builders import deposit, landing_line, level, withdrawal
 
@@ -65,3 +67,35 @@ def test_failed_run_leaves_published_tables(spark, tmp_path):
         refresh_lake(spark, f"{root}/landing", lake)
     after = sorted(map(tuple, spark.read.parquet(report.tables["daily_amounts"]).collect()))
     assert before == after
+
+
+def test_bad_withdrawal_leaves_deposits_unchanged(spark, tmp_path):
+    root, lake = str(tmp_path), str(tmp_path / "lake")
+    land(root, "part-a", [landing_line("deposit", "c", 1001, deposit(1, "10")),
+                          landing_line("withdrawals", "c", 1002, withdrawal(2, "1"))])
+    report = refresh_lake(spark, f"{root}/landing", lake)
+    land(root, "part-b", [landing_line("deposit", "c", 1003, deposit(3, "5")),
+                          landing_line("withdrawals", "c", 1004, withdrawal(4, "1", status="pending"))])
+    with pytest.raises(Exception, match="has_valid_tx_status"):
+        refresh_lake(spark, f"{root}/landing", lake)
+    assert spark.read.parquet(report.tables["silver_deposit"]).count() == 1
+
+
+def test_landing_root_may_have_any_name(spark, tmp_path):
+    lines = [landing_line("deposit", "c", 1001, deposit(1, "10"))]
+    land(str(tmp_path), "part-a", lines)
+    os.rename(tmp_path / "landing", tmp_path / "raw")
+    report = refresh_lake(spark, str(tmp_path / "raw"), str(tmp_path / "lake"))
+    assert daily(spark, report) == {("u1", "btc", "deposit"): Decimal(10)}
+    kept = open_lake(spark, str(tmp_path / "lake")).bronze().collect()
+    assert [len(r.batch_id) for r in kept] == [36]
+
+
+def test_streams_read_tables_of_one_or_several_files(spark, tmp_path):
+    spark.range(90).repartition(3).write.parquet(str(tmp_path / "several.parquet"))
+    spark.range(90).toPandas().to_parquet(tmp_path / "one.parquet")
+    for name in ("one", "several"):
+        query = (table_stream(spark, str(tmp_path), name).writeStream.format("memory").queryName(name)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert spark.table(name).count() == 90

@@ -10,21 +10,23 @@ from changelake.config import new_work_dir
 #: A side of at most this many rows may be copied to every executor.
 SMALL_ROWS = 1_000_000
 SMALL_BYTES = 64 << 20
-#: Rows that Spark hands to Python at once; texts and hash arrays are large.
-BATCH_ROWS = 1000
-BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: What Spark hands to Python at once, in rows and bytes; texts and hash arrays are large.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000,
+           "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the cluster's shared folder and read them back, so that later
     steps neither repeat the work nor depend on the executors that did it."""
     path, conf = new_work_dir(frame.sparkSession, purpose), frame.sparkSession.conf
-    before = conf.get(BATCH_SETTING)
-    conf.set(BATCH_SETTING, BATCH_ROWS)
+    before = {setting: conf.get(setting) for setting in BATCHES}
     try:
+        for setting, limit in BATCHES.items():
+            conf.set(setting, limit)
         frame.write.parquet(path)
     finally:
-        conf.set(BATCH_SETTING, before)
+        for setting, limit in before.items():
+            conf.set(setting, limit)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 def with_row_position(df: DataFrame, out: str = "seq") -> DataFrame:
     """Add the 1-based position of each row in the input's stored order.
 
-    Apply directly to a scan (no shuffle before it): a file scan reads splits in
-    order and ``monotonically_increasing_id`` numbers rows by (partition, row).
-    Per-partition row counts -- one row per input split -- give each partition its
-    offset; that small table is broadcast back, so no input row moves.
+    Stored order is by file name, then by place in the file, whatever order Spark reads
+    the files in.  Apply directly to a file scan.  Rows of one block of a file (the part
+    that one task reads) are numbered by that task; the row counts of earlier blocks, one
+    row per block, give the block its offset.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-         ).alias("_offset"))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    joined = tagged.join(F.broadcast(offsets), on="_pid", how="left")
-    return (joined.withColumn(out, (F.coalesce("_offset", F.lit(0)) + local + 1).cast("bigint"))
-            .drop("_pid", "_mid", "_offset"))
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_start"),
+                       F.monotonically_increasing_id().alias("_id_in_task"))
+    earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_file", "_start")
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("_id_in_task").alias("_first"))
+               .select("_file", "_start", "_first",
+                       F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    position = F.col("_offset") + F.col("_id_in_task") - F.col("_first") + 1
+    return (tagged.join(offsets, ["_file", "_start"]).withColumn(out, position.cast("bigint"))
+            .select(*df.columns, out))

@@ -9,8 +9,9 @@ and carry what crosses a bucket boundary through a small per-bucket summary:
 1. ``d``   rows with their bucket; window within (key, bucket)   -> one shuffle
 2. ``s``   one summary row per (key, bucket) (partial aggregation, tiny shuffle)
 3. ``p``   summaries of earlier buckets per key (window over the summary only)
-4. ``d`` joined to ``p`` on (key, bucket): ``d`` is already clustered and sorted on
-   those columns by step 1, so only the summary side moves.
+4. ``d`` joined to ``p`` on (key, bucket).  Both stand in one struct that is never null,
+   so plain equality matches null keys too, and the join uses the clustering and sort
+   order of step 1: only the summary side moves.
 
 The bucket must not decrease along the order: it is ``floor(order_value / width)``.
 Buckets are equal-width ranges of the ordering value, so their size follows the data's
@@ -30,6 +31,9 @@ MINUTE_MICROS = 60_000_000
 MINUTE_OF_LSN = 60_000 * 100_000
 
 _B = "_bucket"
+_PART = "_part"
+# Bucket of rows without an ordering value, after all others.
+_LAST = (1 << 63) - 1
 
 
 def time_bucket(ts: str | Column, width_micros: int = MINUTE_MICROS) -> Column:
@@ -48,6 +52,24 @@ def _keys(keys) -> list[str]:
     return list(keys) if isinstance(keys, (list, tuple)) else [keys]
 
 
+def _in_parts(df: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+    """``df`` with the part of each row: its key and bucket."""
+    return df.withColumn(_PART, F.struct(
+        *keys, F.coalesce(bucket.cast("bigint"), F.lit(_LAST)).alias(_B)))
+
+
+def _parts_in_order(keys: list[str]):
+    """Window over a key's parts, for a summary with one row per part."""
+    part = F.col(_PART)
+    return Window.partitionBy(*[part[k] for k in keys]).orderBy(part[_B])
+
+
+def _carry(rows: DataFrame, summary: DataFrame, value: Column, out: str) -> DataFrame:
+    """``rows`` with ``value``, computed over the summary, of the part each is in."""
+    carried = summary.select(F.col(_PART).alias("_of"), value.alias(out))
+    return rows.join(carried, F.col(_PART) == F.col("_of"), "left").drop("_of")
+
+
 def running_aggregate(df: DataFrame, keys, order: list[Column], bucket: Column,
                       value: Column, fn: str = "sum", inclusive: bool = True,
                       out: str = "running") -> DataFrame:
@@ -58,25 +80,20 @@ def running_aggregate(df: DataFrame, keys, order: list[Column], bucket: Column,
     """
     keys = _keys(keys)
     agg = {"sum": F.sum, "max": F.max}[fn]
-    d = df.withColumn(_B, bucket).withColumn("_v", value)
-    w_in = Window.partitionBy(*keys, _B).orderBy(*order)
+    d = _in_parts(df, keys, bucket).withColumn("_v", value)
+    w_in = Window.partitionBy(_PART).orderBy(*order)
     frame = (w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow) if inclusive
              else w_in.rowsBetween(Window.unboundedPreceding, -1))
+    summary = d.groupBy(_PART).agg(agg("_v").alias("_total"))
+    earlier = _parts_in_order(keys).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_within", agg("_v").over(frame))
-
-    summary = d.groupBy(*keys, _B).agg(agg("_v").alias("_total"))
-    w_b = (Window.partitionBy(*keys).orderBy(F.col(_B).asc_nulls_last())
-           .rowsBetween(Window.unboundedPreceding, -1))
-    prior = summary.select(*keys, _B, agg("_total").over(w_b).alias("_prior"))
-
-    joined = d.join(prior, on=[d[k].eqNullSafe(prior[k]) for k in keys + [_B]], how="left")
-    joined = joined.select(d["*"], prior["_prior"])
+    joined = _carry(d, summary, agg("_total").over(earlier), "_prior")
     if fn == "sum":
         is_decimal = isinstance(d.schema["_v"].dataType, DecimalType)
         combined = _add_ignoring_nulls(F.col("_prior"), F.col("_within"), is_decimal)
     else:
         combined = F.greatest(F.col("_prior"), F.col("_within"))
-    return joined.withColumn(out, combined).drop("_v", "_within", "_prior", _B)
+    return joined.withColumn(out, combined).drop("_v", "_within", "_prior", _PART)
 
 
 def _add_ignoring_nulls(a: Column, b: Column, is_decimal: bool) -> Column:
@@ -99,16 +116,12 @@ def next_in_sequence(df: DataFrame, keys, seq: str, bucket: Column,
     ``seq`` should be unique per key (de-duplicate changes first).
     """
     keys = _keys(keys)
-    d = df.withColumn(_B, bucket)
-    w_in = Window.partitionBy(*keys, _B).orderBy(F.col(seq))
-    d = d.withColumn("_lead", F.lead(seq).over(w_in))
-    summary = d.groupBy(*keys, _B).agg(F.min(seq).alias("_first"))
-    w_b = Window.partitionBy(*keys).orderBy(F.col(_B).asc_nulls_last())
-    following = summary.select(*keys, _B, F.lead("_first").over(w_b).alias("_next_first"))
-    joined = d.join(following, on=[d[k].eqNullSafe(following[k]) for k in keys + [_B]],
-                    how="left").select(d["*"], following["_next_first"])
+    d = _in_parts(df, keys, bucket)
+    summary = d.groupBy(_PART).agg(F.min(seq).alias("_first"))
+    d = d.withColumn("_lead", F.lead(seq).over(Window.partitionBy(_PART).orderBy(F.col(seq))))
+    joined = _carry(d, summary, F.lead("_first").over(_parts_in_order(keys)), "_next_first")
     return (joined.withColumn(out, F.coalesce("_lead", "_next_first"))
-            .drop("_lead", "_next_first", _B))
+            .drop("_lead", "_next_first", _PART))
 
 
 def previous_in_sequence(df: DataFrame, keys, order: list[Column], bucket: Column,
@@ -118,22 +131,18 @@ def previous_in_sequence(df: DataFrame, keys, order: list[Column], bucket: Colum
     ``value`` may be a struct; NULL values are carried faithfully.
     """
     keys = _keys(keys)
-    d = df.withColumn(_B, bucket).withColumn("_v", F.struct(value.alias("v")))
-    w_in = Window.partitionBy(*keys, _B).orderBy(*order)
-    d = (d.withColumn("_lag", F.lag("_v").over(w_in))
-         .withColumn("_pos", F.row_number().over(w_in)))
+    d = _in_parts(df, keys, bucket).withColumn("_v", F.struct(value.alias("v")))
     # The last row of each bucket, found by the same order (struct comparison of the
     # order values picks the largest).
     order_struct = F.struct(*[o for o in _plain_order(order)])
-    summary = (d.groupBy(*keys, _B)
-               .agg(F.max_by("_v", order_struct).alias("_last")))
-    w_b = Window.partitionBy(*keys).orderBy(F.col(_B).asc_nulls_last())
-    preceding = summary.select(*keys, _B, F.lag("_last").over(w_b).alias("_prev_last"))
-    joined = d.join(preceding, on=[d[k].eqNullSafe(preceding[k]) for k in keys + [_B]],
-                    how="left").select(d["*"], preceding["_prev_last"])
+    summary = d.groupBy(_PART).agg(F.max_by("_v", order_struct).alias("_last"))
+    w_in = Window.partitionBy(_PART).orderBy(*order)
+    d = (d.withColumn("_lag", F.lag("_v").over(w_in))
+         .withColumn("_pos", F.row_number().over(w_in)))
+    joined = _carry(d, summary, F.lag("_last").over(_parts_in_order(keys)), "_prev_last")
     picked = F.when(F.col("_pos") == 1, F.col("_prev_last")).otherwise(F.col("_lag"))
     return (joined.withColumn(out, picked["v"])
-            .drop("_v", "_lag", "_pos", "_prev_last", _B))
+            .drop("_v", "_lag", "_pos", "_prev_last", _PART))
 
 
 def _plain_order(order: list[Column]) -> list[Column]:

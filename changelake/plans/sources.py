@@ -362,15 +362,15 @@ def strict_running_total_lines(spark: SparkSession, csv_path: str,
     """Read a deposit CSV strictly (header must match), render running totals per
     currency in file order, and write them as a text file when ``out_path`` is given.
 
-    File order is the scan order of the CSV's splits, i.e. the stored order of a
-    single file (or of files whose splits are read in name order)."""
+    File order is by file name and place in the file.  The written lines are read back, so
+    the totals are computed once."""
     rows = with_row_position(csv_strict_scan(spark, csv_path, DEPOSIT_COLUMNS), "seq")
     lines = running_total_lines(rows)
-    if out_path:
-        lines.orderBy("seq").select("line").write.mode("errorifexists").text(out_path)
-        return running_total_lines(with_row_position(
-            csv_strict_scan(spark, csv_path, DEPOSIT_COLUMNS), "seq"))
-    return lines
+    if out_path is None:
+        return lines
+    lines.orderBy("seq").select("line").write.mode("errorifexists").text(out_path)
+    written = spark.read.text(out_path).withColumnRenamed("value", "line")
+    return with_row_position(written, "seq").select("seq", "line")
 
 
 def user_amount_sample(spark: SparkSession, csv_path: str, n: int = 10) -> DataFrame:

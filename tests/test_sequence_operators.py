@@ -108,6 +108,40 @@ def test_row_position_follows_stored_order(spark, tmp_path):
     assert all(r.pos == r.id + 1 for r in rows) and len(rows) == 5000
 
 
+def test_row_position_follows_file_names_not_sizes(spark, tmp_path):
+    """Spark reads large files first; positions still follow the names."""
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "a.csv").write_text("0\n1\n")
+    (folder / "b.csv").write_text("".join(f"{i}\n" for i in range(2, 4000)))
+    (folder / "c.csv").write_text("4000\n")
+    rows = with_row_position(spark.read.schema("id long").csv(str(folder)), "pos").collect()
+    assert len(rows) == 4001 and all(r.pos == r.id + 1 for r in rows)
+
+
+@pytest.mark.parametrize("operator", ["running", "next", "previous"])
+def test_rows_are_shuffled_once(spark, tmp_path, operator):
+    """The join with the summary keeps the window's shuffle: only one exchange carries
+    the rows' own columns."""
+    path = str(tmp_path / "rows")
+    spark.range(100).selectExpr("string(id % 3) k", "id seq", "'x' payload").write.parquet(path)
+    rows, bucket = spark.read.parquet(path), number_bucket("seq", 10)
+    out = {"running": lambda: running_aggregate(rows, ["k"], [F.col("seq")], bucket, F.col("seq")),
+           "next": lambda: next_in_sequence(rows, ["k"], "seq", bucket),
+           "previous": lambda: previous_in_sequence(rows, ["k"], [F.col("seq")], bucket,
+                                                    F.col("seq"))}[operator]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = out()._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange\n" in part]
+    assert len(exchanges) >= 3
+    assert sum("payload" in part for part in exchanges) == 1
+
+
 def test_hot_key_is_spread_over_tasks(spark):
     """One key holding most rows is windowed in many tasks, not one."""
     from pyspark.sql import Window

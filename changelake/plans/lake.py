@@ -11,6 +11,9 @@ query over stored tables, the incremental refresh job and the streaming jobs.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +67,18 @@ def landing_with_stream(landing: DataFrame) -> DataFrame:
     return landing.withColumn("stream", stream_of_landing_file("file_name"))
 
 
+def lines_of_streams(landing: DataFrame, streams: tuple[str, ...]) -> DataFrame:
+    """Landing lines of ``streams``, with their stream name.
+
+    The name is cut out by a pattern, which no scan can use as a filter; the prefixes say
+    the same of the folder and reach the Parquet scan.
+    """
+    folders = [F.col("file_name").startswith(f"landing/{form}{stream}/")
+               for stream in streams for form in ("", "stream=")]
+    return landing_with_stream(landing.where(reduce(or_, folders))).where(
+        F.col("stream").isin(*streams))
+
+
 def bronze_rules() -> list[Rule]:
     return [expect_not_null(["date_partition", "ts_source_stream", "op"]),
             expect_in_set("op", CDC_OPS, "has_valid_cdc_op")]
@@ -72,7 +87,7 @@ def bronze_rules() -> list[Rule]:
 def bronze_typed(landing: DataFrame, run: RunInfo,
                  streams: tuple[str, ...] = BRONZE_STREAMS) -> DataFrame:
     """Landing lines of the bronze streams, parsed, before any rule is applied."""
-    lines = landing_with_stream(landing).where(F.col("stream").isin(*streams))
+    lines = lines_of_streams(landing, streams)
     ts = utc_timestamp("ts")
     return lines.select(
         "stream",

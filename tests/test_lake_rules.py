@@ -151,3 +151,13 @@ def test_later_filters_do_not_hide_rows_from_silver_checks(spark):
              landing_line("deposit", "c", 1002, deposit(2, "5"))]
     with pytest.raises(PySparkException, match="is_not_null failed on silver_deposit"):
         marts.sum_daily_amounts(layers(spark, lines).fact()).collect()
+
+
+def test_stream_filter_reaches_the_scan(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    names = ["landing/deposit/a.json", "landing/stream=deposit/b.json", "landing/event/c.json", None]
+    spark.createDataFrame([(n, i) for i, n in enumerate(names)], "file_name string, line int").write.parquet(path)
+    lines = lake.lines_of_streams(spark.read.parquet(path), ("deposit",))
+    assert sorted(r.line for r in lines.collect()) == [0, 1]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(file_name,landing/deposit/)" in plan.split("PushedFilters")[1]

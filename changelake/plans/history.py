@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import RunInfo
+from ..functions.parsing import bigint_from_text, change_image
 from ..operators.history import collapse_copies, current_state, latest_per_key, scd2_history
 from ..operators.sequence import previous_in_sequence, running_aggregate, number_bucket
 from .lake import FACT_COLUMNS, Lake, open_lake, money_sum, silver_typed
@@ -44,6 +45,25 @@ def user_level_history_by_user(spark: SparkSession, folder: str) -> DataFrame:
     return level_history(open_lake(spark, folder).silver("user_level"), ["user_id"])
 
 
+def user_level_history_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """The user level history with validity as capture times too, for as-of joins by time.
+
+    A change was first captured at the earliest time among its copies; a version is valid
+    from the first capture of the change that opens it to that of the one that closes it.
+    """
+    keys = ["user_id", "jurisdiction"]
+    lines = open_lake(spark, folder).bronze(("user_level",))
+    user, jurisdiction = (change_image("op", "before", "after")[k].alias(k) for k in keys)
+    captured = lines.groupBy(user, jurisdiction, bigint_from_text(F.col("source")["lsn"]).alias("lsn")).agg(
+        F.min("ts_source_stream").alias("captured"))
+    versions = user_level_history(spark, folder)
+    opened = captured.toDF(*keys, "__START_AT", "valid_from")
+    closed = captured.toDF(*keys, "__END_AT", "valid_to")
+    return (versions.join(opened, [*keys, "__START_AT"], "left")
+            .join(closed, [*keys, "__END_AT"], "left")
+            .select(*HISTORY_COLUMNS, "valid_from", "valid_to"))
+
+
 def jurisdiction_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Users with open level versions in two or more jurisdictions at once."""
     open_rows = user_level_history(spark, folder).where(F.col("__END_AT").isNull())

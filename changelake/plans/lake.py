@@ -124,6 +124,18 @@ def silver_rules(stream: str) -> list[Rule]:
     return rules
 
 
+def typed_change(fields: list[tuple]) -> list[Column]:
+    """Operation, sequence, date and the typed ``fields`` of a parsed change line."""
+    image = change_image("op", "before", "after")
+    typed = [normalize_operation("op").alias("_cdc_operation"),
+             bigint_from_text(F.col("source")["lsn"]).alias("_sequence"),
+             F.col("date_partition")]
+    for name, parse in fields:
+        raw = image[IMAGE_KEYS.get(name, name)]
+        typed.append((parse(raw) if parse else raw).alias(name))
+    return typed
+
+
 def silver_typed(bronze_rows: DataFrame, stream: str, distinct: bool = True) -> DataFrame:
     """Typed, de-duplicated changes of one stream, before rules (no audit columns).
 
@@ -133,14 +145,7 @@ def silver_typed(bronze_rows: DataFrame, stream: str, distinct: bool = True) ->
     the shuffle.
     """
     rows = bronze_rows.where(F.col("stream") == stream)
-    image = change_image("op", "before", "after")
-    typed = [normalize_operation("op").alias("_cdc_operation"),
-             bigint_from_text(F.col("source")["lsn"]).alias("_sequence"),
-             F.col("date_partition")]
-    for name, parse in SILVER_FIELDS[stream]:
-        raw = image[IMAGE_KEYS.get(name, name)]
-        typed.append((parse(raw) if parse else raw).alias(name))
-    out = rows.select(*typed)
+    out = rows.select(*typed_change(SILVER_FIELDS[stream]))
     return out.distinct() if distinct else out
 
 

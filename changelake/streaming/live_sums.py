@@ -1,0 +1,85 @@
+"""Live sums of created amounts per time window, exact for every arrival.
+
+The watermark of a topic is the largest event time among its earlier messages minus a delay;
+a message whose window had ended by then is late.  The engine's own watermark moves only
+between micro-batches, so which rows it drops depends on where batches are cut.  Here each
+batch applies the rule per message and hands the newest event time of every topic to the next,
+so any cutting gives the same sums, and topics do not wait for each other.
+
+``<root>/windows`` holds the sums each batch added, ``<root>/clocks`` one row per topic and
+batch.  A batch that is run again replaces only its own folders.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ..functions.parsing import MONEY, strip_zone_suffix, utc_timestamp
+from ..operators.envelope import with_capture_fields
+from ..operators.watermark import arrival_watermark, is_late, kafka_arrival_order, tumbling_window
+from ..sinks.tables import write_batch
+
+KEYS = ["window_start", "window_end", "currency", "transaction_type"]
+CLOCKS = "topic string, latest timestamp"
+
+
+def by_capture_time(messages: DataFrame) -> DataFrame:
+    """Messages with the time at which the change was captured as their event time."""
+    return with_capture_fields(messages.where("value IS NOT NULL")).withColumn("at", F.col("ts"))
+
+
+def by_business_time(messages: DataFrame) -> DataFrame:
+    """Messages with the row's own event time; those without a readable one are left out."""
+    rows = with_capture_fields(messages.where("value IS NOT NULL")).where("after IS NOT NULL")
+    return rows.withColumn("at", utc_timestamp(strip_zone_suffix("after.event_timestamp")))
+
+
+def window_sums(batch: DataFrame, clocks: DataFrame, size: str, delay: str) -> DataFrame:
+    """What one batch adds: created amounts per topic, window, currency and lateness."""
+    rows = arrival_watermark(batch.where("at IS NOT NULL"), ["topic"], "at", kafka_arrival_order(),
+                             "kafka_ts", delay).withColumn("w", tumbling_window("at", size))
+    carried = F.col("latest") - F.expr(f"INTERVAL {delay}")
+    late = is_late(F.col("w.end"), F.greatest("watermark", carried))
+    created = F.col("op") == "c"
+    return rows.join(clocks, "topic", "left").groupBy(
+        "topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        F.col("after.currency").alias("currency"),
+        F.when(F.col("stream") == "deposit", "deposit").otherwise("withdrawal").alias("transaction_type"),
+        late.alias("late")).agg(
+        F.sum(F.when(created, F.col("after.amount"))).cast(MONEY).alias("amount"),
+        F.count_if(created).alias("created"), F.count("*").alias("messages"), F.max("at").alias("latest"))
+
+
+def live_sums_job(messages: DataFrame, root: str, checkpoint: str, size: str = "10 minutes",
+                  delay: str = "2 seconds", trigger: dict | None = None) -> StreamingQuery:
+    """Keep the sums of ``messages``, a stream with its event time in ``at``, under ``root``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        clocks = spark.createDataFrame([], CLOCKS) if batch_id == 0 else _of_batch(
+            spark, f"{root}/clocks", batch_id - 1, CLOCKS)
+        added = window_sums(batch, clocks, size, delay)
+        write_batch(added, f"{root}/windows", batch_id)
+        newest = _of_batch(spark, f"{root}/windows", batch_id, added.schema).select("topic", "latest")
+        write_batch(newest.unionByName(clocks).groupBy("topic").agg(F.max("latest").alias("latest")),
+                    f"{root}/clocks", batch_id)
+
+    return (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+
+
+def _of_batch(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{root}/writer=main/sink_batch={batch_id}")
+
+
+def summed_windows(spark: SparkSession, root: str, amount: str = "amount") -> DataFrame:
+    """The keyed table: one row per window, currency and type with a counted creation."""
+    return (spark.read.parquet(f"{root}/windows").where("NOT late AND created > 0")
+            .groupBy(*KEYS).agg(F.sum("amount").cast(MONEY).alias(amount)))
+
+
+def late_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages ignored as late per topic, over the job's whole life."""
+    return spark.read.parquet(f"{root}/windows").groupBy("topic").agg(
+        F.sum(F.when(F.col("late"), F.col("messages")).otherwise(0)).alias("late_messages"))

@@ -2,8 +2,10 @@
 
 import pytest
 
-from changelake.plans import access, history, lake, marts, monitoring, sources, topics
+from changelake.plans import (
+    access, balances, history, lake, marts, monitoring, quarantine, sessions, sources, topics)
 from changelake.plans.reference import available, reference_sql
+from changelake.streaming import reports
 
 from comparison import assert_same_rows
 
@@ -43,7 +45,9 @@ REPORTS = {
     "topic_redeliveries": topics.topic_redeliveries,
     "watermark_monitor": topics.watermark_monitor,
     "live_window_count": topics.live_window_count,
-    "live_currency_sums": topics.live_currency_sums,
+    "live_currency_sums": reports.live_currency_sums,
+    "live_currency_sums_by_event_time": reports.live_currency_sums_by_event_time,
+    "live_sums_reconciliation": reports.live_sums_reconciliation,
     "late_change_count": topics.late_change_count,
     "flat_change_rows": topics.flat_change_rows,
     "landing_daily_counts": monitoring.landing_daily_counts,
@@ -63,6 +67,11 @@ REPORTS = {
     "replay_schedule": sources.replay_schedule,
     "freshness_breaches": monitoring.freshness_breaches,
     "daily_net_flow": history.daily_net_flow,
+    "daily_user_balances": balances.daily_user_balances,
+    "transaction_current_state_history_drift": balances.transaction_current_state_history_drift,
+    "user_level_history_timestamps": history.user_level_history_timestamps,
+    "quarantined_changes": quarantine.quarantined_changes,
+    "user_sessions": sessions.user_sessions,
     "bronze_ingest": lake.bronze_ingest,
     "typed_envelope_decode": topics.typed_envelope_decode,
 }
@@ -86,7 +95,8 @@ WITHOUT_SILVER = [
     "app_event_current_state", "app_event_daily_counts", "currency_running_total",
     "deposit_change_feed", "deposit_current_state", "deposit_json_defaults",
     "flat_change_rows", "freshness_breaches", "landing_daily_counts", "late_change_count",
-    "live_currency_sums", "live_window_count", "payload_key_drift", "reader_privileges",
+    "live_currency_sums", "live_currency_sums_by_event_time", "live_sums_reconciliation",
+    "user_sessions", "live_window_count", "payload_key_drift", "reader_privileges",
     "replay_schedule", "source_row_counts", "source_row_quality", "topic_partition_stats",
     "topic_redeliveries", "typed_envelope_decode", "user_level_change_feed",
     "user_level_current_state", "user_levels_as_of", "user_totals", "watermark_monitor",

@@ -8,8 +8,11 @@ Each call processes what is available and stops (``availableNow``):
 * silver: one stream over bronze feeding the three silver tables.  Each batch is typed
   and de-duplicated against itself and against earlier silver batches (an exact repeat has the same capture date, so
   the anti-join only touches those dates), then checked and written per batch.
-* fact and daily amounts: rebuilt from silver and published through a staging copy,
-  so a failing rule leaves the published tables as they were.
+* fact, daily amounts, current transactions and user level history: rebuilt from silver and
+  published through a staging copy.
+
+New lines are checked against the fail rules of every layer before bronze takes them: a run
+that fails leaves all tables as they were, and succeeds once its landed file is corrected.
 
 A retried micro-batch overwrites only its own folder, and earlier batches are the only
 ones the de-duplication reads, so reruns never double a row.
@@ -23,13 +26,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunInfo, apply_session_settings
-from ..operators.expectations import enforce
+from ..operators.expectations import ExpectationFailed, enforce
+from ..operators.history import current_state
 from ..sinks.tables import publish, range_clustered, rebalanced, write_batch
 from ..streaming.sources import landing_file_stream
 from .lake import (
-    BRONZE_COLUMNS, BRONZE_STREAMS, SILVER_TABLES, bronze, fact_rules, silver_rules,
-    silver_columns, silver_typed, transaction_fact, with_silver_audit)
+    BRONZE_COLUMNS, BRONZE_STREAMS, FACT_COLUMNS, SILVER_TABLES, bronze, fact_rules, silver_rules,
+    silver_columns, silver_typed, tag_transactions, transaction_fact, with_silver_audit)
+from .history import TX_KEYS, level_history
 from .marts import sum_daily_amounts
+from .quarantine import broken_lines
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -55,10 +61,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _reject_broken(batch: DataFrame) -> None:
+    """Stop before anything is written if a new line breaks a fail rule of any layer.
+
+    The rules look at one row each, so a batch that passes here passes in silver and in the
+    fact too.  The counts are one row per stream and rule.
+    """
+    broken = (broken_lines(batch).where("halts_run")
+              .select("stream", F.explode("broken_rules").alias("rule"))
+              .groupBy("stream", "rule").count().orderBy("stream", "rule").collect())
+    if broken:
+        raise ExpectationFailed("refresh stopped, no table was changed: " + ", ".join(
+            f"{r.rule} failed on {r['count']} {r.stream} lines" for r in broken))
+
+
 def _bronze_batch(paths: LakePaths, run: RunInfo):
     """One bronze table per stream (``bronze/stream=<name>``), files clustered by
-    (date_partition, op); every line is checked before anything is written."""
+    (date_partition, op); every line is checked for all layers before anything is written."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _reject_broken(batch)
         rows = bronze(batch, run).select("stream", *BRONZE_COLUMNS).persist()
         try:
             for stream in BRONZE_STREAMS:
@@ -163,8 +184,13 @@ def refresh_lake(spark: SparkSession, landing_root: str, lake_root: str,
     for name, count in warned.get.items():
         report.add("fact", name, count)
     publish(sum_daily_amounts(published_fact), paths.table("daily_amounts"), paths.staging)
+    publish(current_state(tag_transactions(deposits, withdrawals), TX_KEYS).select(*FACT_COLUMNS),
+            paths.table("current_transactions"), paths.staging)
+    publish(level_history(_silver_or_empty(spark, paths, "user_level"), ["user_id", "jurisdiction"]),
+            paths.table("user_level_history"), paths.staging)
     report.tables = {name: paths.table(name) for name in
-                     ["bronze", *SILVER_TABLES.values(), "fact", "daily_amounts"]}
+                     ["bronze", *SILVER_TABLES.values(), "fact", "daily_amounts",
+                      "current_transactions", "user_level_history"]}
     return report
 
 

@@ -99,3 +99,24 @@ def test_streams_read_tables_of_one_or_several_files(spark, tmp_path):
                  .trigger(availableNow=True).start())
         query.awaitTermination()
         assert spark.table(name).count() == 90
+
+
+def test_failed_run_changes_no_layer_and_a_corrected_file_goes_through(spark, tmp_path):
+    root, lake = str(tmp_path), str(tmp_path / "lake")
+    land(root, "part-a", [landing_line("deposit", "c", 1, deposit(1, "10")),
+                          landing_line("withdrawals", "c", 2, withdrawal(2, "1")),
+                          landing_line("user_level", "c", 3, level("u1", 2))])
+    tables = refresh_lake(spark, f"{root}/landing", lake).tables
+    rows = lambda: {name: spark.read.parquet(path).count() for name, path in tables.items()}
+    before = rows()
+    second = [landing_line("deposit", "u", 4, deposit(1, "12"))]
+    land(root, "part-b", second + [landing_line("withdrawals", "c", 5, withdrawal(5, "1", status="lost"))])
+    with pytest.raises(Exception, match="has_valid_tx_status failed on 1 withdrawals lines"):
+        refresh_lake(spark, f"{root}/landing", lake)
+    assert rows() == before
+    land(root, "part-b", second + [landing_line("withdrawals", "c", 5, withdrawal(5, "1"))])
+    refresh_lake(spark, f"{root}/landing", lake)
+    assert rows() == {"bronze": 5, "silver_deposit": 2, "silver_withdrawal": 2, "silver_user_level": 1,
+                      "fact": 4, "daily_amounts": 2, "current_transactions": 3, "user_level_history": 1}
+    current = spark.read.parquet(tables["current_transactions"]).where("transaction_type = 'deposit'")
+    assert [r.amount for r in current.collect()] == [Decimal(12)]

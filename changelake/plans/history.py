@@ -11,6 +11,7 @@ from ..config import RunInfo
 from ..functions.parsing import bigint_from_text, change_image
 from ..operators.history import collapse_copies, current_state, latest_per_key, scd2_history
 from ..operators.sequence import previous_in_sequence, running_aggregate, number_bucket
+from ..sinks.tables import path_exists
 from .lake import FACT_COLUMNS, Lake, open_lake, money_sum, silver_typed
 
 HISTORY_COLUMNS = ["date_partition", "user_id", "level", "jurisdiction", "ts_event",
@@ -297,6 +298,8 @@ def incremental_level_history_run(spark: SparkSession, landing_lines: DataFrame,
         (rebuilt.hint("rebalance", "key_bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("key_bucket").parquet(f"{root}/history"))
+    if not path_exists(spark, f"{root}/history"):  # no run has landed a user level yet
+        return level_history(changes, keys).limit(0)
     return spark.read.parquet(f"{root}/history").select(*HISTORY_COLUMNS)
 
 

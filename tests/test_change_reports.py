@@ -5,8 +5,10 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from changelake.plans.balances import daily_user_balances
+from changelake.plans.history import incremental_level_history_run
 from changelake.plans.quarantine import broken_lines
 from changelake.plans.sessions import sessions
+from changelake.streaming.jobs import streaming_table_append
 from changelake.streaming.live_sums import by_capture_time, late_messages, live_sums_job, summed_windows
 
 from builders import deposit, landing_frame, landing_line, level, withdrawal
@@ -72,3 +74,26 @@ def test_live_sums_do_not_depend_on_batches_and_count_every_late_message(spark,
     assert got == {(0, "deposit"): 5, (0, "withdrawal"): Decimal(8), (30, "deposit"): 3}
     late = {r.topic.split(".")[-1]: r.late_messages for r in late_messages(spark, root).collect()}
     assert late == {"deposit": 4, "withdrawals": 0}
+
+
+def test_level_history_starts_with_a_run_without_user_levels(spark, tmp_path):
+    state = str(tmp_path)
+    first = landing_frame(spark, [landing_line("deposit", "c", 1, deposit(1, "10"))])
+    empty = incremental_level_history_run(spark, first, state, "a")
+    assert empty.count() == 0
+    second = landing_frame(spark, [landing_line("user_level", "c", 2, level("u1", 3))])
+    history = incremental_level_history_run(spark, second, state, "b")
+    assert history.schema == empty.schema
+    assert [(r.user_id, r.level, r["__END_AT"]) for r in history.collect()] == [("u1", 3, None)]
+
+
+def test_appended_rows_take_the_declared_schema(spark, tmp_path):
+    source, table = str(tmp_path / "in"), str(tmp_path / "table")
+    spark.createDataFrame([("x", 1)], "name string, n int").write.parquet(source)
+    stream = spark.readStream.schema("name string, n int").parquet(source)
+    declared = spark.createDataFrame([], "n bigint, name string").schema
+    for _ in range(2):  # the second run finds nothing new
+        streaming_table_append(stream, declared, table, str(tmp_path / "checkpoint")).awaitTermination()
+    stored = spark.read.parquet(table)
+    assert stored.schema == declared
+    assert [tuple(r) for r in stored.collect()] == [(1, "x")]

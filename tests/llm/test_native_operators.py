@@ -24,6 +24,23 @@ def test_lines_on_many_pages_of_a_host_go(spark):
     assert drop_boilerplate(docs.where("false")).collect() == []
 
 
+def test_copies_do_not_make_their_own_text_boilerplate(spark):
+    # Stories made up for the test: a third of the pages are exact copies, a third near copies.
+    rng = random.Random(5)
+    words = [f"w{n}" for n in range(2000)]
+    story = lambda: [" ".join(rng.choices(words, k=25)) for _ in range(6)]
+    copied, altered = story(), story()
+    rows = [(n, "\n".join(["Home | News", *story()])) for n in range(100)]
+    rows += [(n, "\n".join(["Home | News", *copied])) for n in range(100, 200)]
+    for n in range(200, 300):
+        lines = [line.split() for line in altered]
+        lines[rng.randrange(6)][rng.randrange(25)] = f"other{n}"
+        rows.append((n, "\n".join(["Home | News", *map(" ".join, lines)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'site' AS source")
+    found = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    assert found == {n: text.removeprefix("Home | News\n") for n, text in rows}
+
+
 def test_items_are_found_wherever_their_shingles_are(spark):
     rng = random.Random(2)
     vocabulary = [f"w{n}" for n in range(300)]

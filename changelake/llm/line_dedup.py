@@ -57,12 +57,12 @@ def _own_pages(pages: DataFrame, ratio: float, min_pages: int, text_col: str,
         .where(F.col("shared") < COPIED * F.col("size")).select("host", "lines"), "own-pages")
 
 
-def boilerplate_lines(pages: DataFrame, ratio: float = 0.1, min_pages: int = 10,
+def boilerplate_lines(pages: DataFrame, ratio: float = 0.1, min_pages: int = 3,
                       text_col: str = "text", host_col: str = "source") -> DataFrame:
     """``(host, lines)``: hashes of the lines on more than ``ratio`` of a host's pages.
 
-    A line must also be on ``min_pages`` of them, as a ratio says little about a small
-    host.  Equal texts are one page, and near copies of a text are none: what they share is
+    A line must also be on ``min_pages`` of them, so that the few pages of a tiny host stay
+    whole.  Equal texts are one page, and near copies of a text are none: what they share is
     their content.  A host has at most (mean distinct lines per page) / ``ratio`` such lines.
     """
     known = _own_pages(pages, ratio, min_pages, text_col, host_col)
@@ -74,7 +74,7 @@ def boilerplate_lines(pages: DataFrame, ratio: float = 0.1, min_pages: int = 10,
             .groupBy("host").agg(F.collect_list("line").alias("lines")))
 
 
-def drop_boilerplate(pages: DataFrame, ratio: float = 0.1, min_pages: int = 10,
+def drop_boilerplate(pages: DataFrame, ratio: float = 0.1, min_pages: int = 3,
                      text_col: str = "text", host_col: str = "source",
                      counts: bool = False) -> DataFrame:
     """The same rows and columns, with boilerplate lines taken out of the text.

@@ -41,6 +41,15 @@ def test_copies_do_not_make_their_own_text_boilerplate(spark):
     assert found == {n: text.removeprefix("Home | News\n") for n, text in rows}
 
 
+def test_the_ratio_decides_on_small_hosts(spark):
+    rows = [(n, f"Menu\nstory {n} of nine", "nine") for n in range(9)]
+    rows += [(n, f"Menu\nstory {n} of two", "two") for n in range(10, 12)]
+    rows += [(n, ("Rare\n" if n < 24 else "") + f"story {n} of fifty", "fifty") for n in range(20, 70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    assert found == {n: text.removeprefix("Menu\n") if host == "nine" else text for n, text, host in rows}
+
+
 def test_items_are_found_wherever_their_shingles_are(spark):
     rng = random.Random(2)
     vocabulary = [f"w{n}" for n in range(300)]

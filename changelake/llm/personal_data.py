@@ -174,8 +174,6 @@ def personal_spans(text: str, model: LinkModel) -> tuple[list[Span], list[Span]]
     if not re.search("[0-9@]", text):
         return [], []
     base = pattern_spans(text)
-    if not base:
-        return base, base
     doc = read_document(text, base)
     linked = np.flatnonzero((model.marginals(doc) > 0.5) & ~doc.known) if len(doc.spans) else ()
     added = [(*doc.spans[i], KINDS.index("id")) for i in linked]
@@ -192,8 +190,8 @@ def find_personal_data(docs: DataFrame, model: LinkModel, id_col: str = "doc_id"
 
     Counts and ``base_spans`` are those of the patterns; ``spans`` adds linked identifiers.
     Spans are written ``kind:start:end``, joined by commas; a null or empty text has none.
-    Identifiers are linked only in texts where a pattern fits.  Repeated rows and rows
-    without an id are searched like others.
+    Identifiers are looked for in every text, also where no pattern fits.  Repeated rows and
+    rows without an id are searched like others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

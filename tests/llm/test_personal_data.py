@@ -59,3 +59,12 @@ def test_repeated_identifiers_are_linked(spark):
     empty = docs.where("false")
     assert find_personal_data(empty, fit_links(empty)).collect() == []
     assert personal_spans("", model) == ([], [])
+
+
+def test_identifiers_are_found_where_no_pattern_fits(spark):
+    rng = random.Random(4)
+    rows = [(n, f"call +1{rng.randrange(10**9, 10**10)}, order {rng.randrange(10**5, 10**6)}") for n in range(200)]
+    rows += [(300, "call 12125550199, again 12125550199"), (301, "order 123456, again 123456")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.base_spans, r.spans) for r in find_personal_data(docs, fit_links(docs)).collect()}
+    assert found[300] == ("", "id:5:16,id:24:35") and found[301] == ("", "")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from .tables import small_side, stored, text_sample
+from .tables import labelled_sample, small_side, stored
 
 BUCKETS = 1 << 16
 #: Neighbouring trigrams repeat each other's evidence; their log-likelihoods are scaled so.
@@ -27,6 +27,8 @@ TEXT_WEIGHT = 0.2
 SMOOTHING = 20.0
 SLICE_BYTES = 1 << 18
 UNKNOWN = "und"
+#: Texts that each language may have in the sample, however many languages there are.
+LEAST_TEXTS = 20
 
 
 def _trigrams(text: str) -> Iterator[np.ndarray]:
@@ -58,15 +60,16 @@ class TextModel:
 
 def fit_text_model(docs: DataFrame, text_col: str = "text", label_col: str = "lang",
                    sample_rows: int = 2000, sample_chars: int = 20_000) -> TextModel:
-    """Fit the trigram model on a sample of labelled rows.
+    """Fit the trigram model on a sample of every label's rows.
 
-    The driver receives at most ``sample_rows`` different texts, chosen by hash, and ``sample_chars``
-    characters of each.  Without labelled rows every text is of unknown language.
+    Labels share ``sample_rows`` evenly, with room for ``LEAST_TEXTS`` each.  The driver receives so
+    many different texts, chosen by hash, and ``sample_chars`` characters of each.  Without labelled rows every text is of unknown language.
     """
     labelled = docs.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(label_col).alias("label"), F.col(text_col).alias("text"))
-    rows = text_sample(labelled, sample_rows, sample_chars, "label")
-    languages = tuple(sorted({r.label for r in rows}))
+    languages = tuple(sorted(r.label for r in labelled.select("label").distinct().collect()))
+    each = max(LEAST_TEXTS, sample_rows // max(1, len(languages)))
+    rows = labelled_sample(labelled, each, sample_chars)
     counts = np.full((BUCKETS, len(languages) + 1), 0.05)
     for row in rows:
         for buckets in _trigrams(row.text):

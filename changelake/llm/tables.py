@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from changelake.config import new_work_dir
@@ -37,8 +37,8 @@ def small_side(frame: DataFrame, row_bytes: int = 32) -> DataFrame:
     return F.broadcast(frame) if frame.limit(limit + 1).count() <= limit else frame
 
 
-def text_sample(rows: DataFrame, n: int, chars: int, *keep: str) -> list[Row]:
-    """At most ``n`` different texts, chosen by hash, with the columns ``keep``.
+def text_sample(rows: DataFrame, n: int, chars: int) -> list[Row]:
+    """At most ``n`` different texts, chosen by hash.
 
     ``rows`` has a column ``text``, of which ``chars`` characters are returned.
     """
@@ -47,5 +47,18 @@ def text_sample(rows: DataFrame, n: int, chars: int, *keep: str) -> list[Row]:
     if last is None:
         return []
     return (rows.where(key <= last).withColumn("key", key)
-            .groupBy("key").agg(F.first(F.struct(F.substring("text", 1, chars).alias("text"), *keep)).alias("row"))
+            .groupBy("key").agg(F.first(F.struct(F.substring("text", 1, chars).alias("text"))).alias("row"))
             .select("row.*").collect())
+
+
+def labelled_sample(rows: DataFrame, n: int, chars: int) -> list[Row]:
+    """At most ``n`` different texts of each label, chosen by hash, as ``(label, text)``.
+
+    ``rows`` has the columns ``label`` and ``text``; ``chars`` characters of a text are returned.
+    """
+    keyed = rows.withColumn("key", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("key"))
+    last = (keyed.select("label", "key").distinct().withColumn("place", place).where(F.col("place") <= n)
+            .groupBy("label").agg(F.max("key").alias("last")))
+    return (keyed.join(F.broadcast(last), "label").where("key <= last").groupBy("label", "key")
+            .agg(F.first(F.substring("text", 1, chars)).alias("text")).select("label", "text").collect())

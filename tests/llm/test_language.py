@@ -18,6 +18,17 @@ def test_held_out_accuracy_from_text_alone(spark, folder):
     assert n > 300 and right > 0.99 and kept > 0.995
 
 
+def test_rare_languages_are_fitted(spark):
+    # Texts made up for the test.
+    rare = "kaixo lagunak gaur eguraldi ona dago eta kalera goaz denok elkarrekin"
+    rows = [(n, f"the weather is nice and the people are walking {n}", "en") for n in range(3000)]
+    docs = spark.createDataFrame(rows + [(3000, rare, "eu")], "doc_id long, text string, lang string")
+    model = fit_text_model(docs, sample_rows=40)
+    assert model.languages == ("en", "eu")
+    found = identify_languages(docs.where("doc_id >= 2990"), model, declared=F.col("lang")).collect()
+    assert {r.doc_id: r.language for r in found}[3000] == "eu"
+
+
 def test_other_evidence_decides_short_texts(spark):
     # Texts made up for the test.
     texts = {"en": "the weather is nice and the people are walking with their dogs",

@@ -38,11 +38,38 @@ def canonical_address(url: Column) -> Column:
     return F.when(host_of(url) != "", address)
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/", -1)
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step)))))
+    return F.when(path.contains("/."), F.array_join(taken, "/")).otherwise(path)
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """Absolute web address of a link on the page ``url``; null for an empty link and for
+    other schemes."""
+    scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
+    origin, path = F.concat(scheme, F.lit("://"), host_of(url)), path_of(url)
+    folder = F.when(path == "", "/").otherwise(F.regexp_replace(path, "[^/]*$", ""))
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    full = (F.when(link.rlike("(?i)^https?://"), link)
+            .when((link == "") | link.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+            .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))
+            .when(link.startswith("/"), F.concat(origin, link))
+            .when(link.startswith("?"), F.concat(origin, path, link))
+            .when(link.startswith("#"), F.concat(origin, path, query, link))
+            .otherwise(F.concat(origin, folder, link)))
+    return F.concat(F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)", 1), _without_dots(path_of(full)),
+                    F.regexp_extract(full, r"(?s)^[^?#]*(.*)$", 1))
+
+
 def _target(html: Column, url: Column, tag: str) -> Column:
     """Absolute link that ``tag`` extracts from a page, if it names one."""
-    link = F.trim(F.regexp_extract(html, tag, 1))
-    return (F.when(link.rlike("^https?://"), link)
-            .when(link.rlike("^/(?!/)"), F.concat(F.lit("http://"), host_of(url), link)))
+    link = F.regexp_replace(F.trim(F.regexp_extract(html, tag, 1)), "(?i)&(amp|#0*38|#x0*26);", "&")
+    return resolved(link, url)
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 from changelake.llm.decontaminate import contained_items, drop_contaminated
 from changelake.llm.line_dedup import drop_boilerplate
-from changelake.llm.url_rules import judge_pages
+from changelake.llm.url_rules import judge_pages, page_links
 
 
 def test_lines_on_many_pages_of_a_host_go(spark):
@@ -84,6 +84,24 @@ def test_items_are_found_wherever_their_shingles_are(spark):
     assert contained_items(frame.where("false"), benchmark).collect() == []
 
 
+def test_every_form_of_link_is_resolved(spark):
+    page = "https://site.org/a/b/page.html?old=1#top"
+    forms = {"HTTPS://Other.org/x": "HTTPS://Other.org/x", "//cdn.org/x": "https://cdn.org/x",
+             "/x/y": "https://site.org/x/y", "other.html": "https://site.org/a/b/other.html",
+             "./other.html": "https://site.org/a/b/other.html", "../x": "https://site.org/a/x",
+             "../../../x/": "https://site.org/x/", "..": "https://site.org/a/",
+             "?id=1&amp;p=../2": "https://site.org/a/b/page.html?id=1&p=../2",
+             "#part": "https://site.org/a/b/page.html?old=1#part", "mailto:me": None}
+    rows = [(f"{page}{n}", tag.format(link)) for n, link in enumerate(forms)
+            for tag in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">')]
+    found = page_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    expected = [(f"{page}{n}", to) for n, to in enumerate(forms.values()) if to for _ in range(2)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    pages = spark.createDataFrame([(1, "http://site.org", '<link rel=canonical href="//b.net/x">'),
+                                   (2, "http://b.net/x", None)], "page_id long, url string, html string")
+    assert {r.verdict for r in judge_pages(pages, [("block", "b.net", "/")]).collect()} == {"block"}
+
+
 def test_verdicts_follow_redirects_and_canonical_links(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/")]
     link = '<head><LINK href="{}" rel=canonical></head>'

@@ -1,10 +1,9 @@
 """Packing of tokenised documents into sequences of fixed capacity.
 
 Only lengths are packed.  Pieces are dealt at random to groups of bounded size, and each
-group is packed by bin completion: around the longest piece left, undominated fillings are
-searched depth first, and a branch is cut when it cannot waste less than the best filling
-so far.  The best-fit packing of the group is the incumbent; it stands unless completion
-needs fewer sequences.
+group is packed by greedy bin completion: around the longest piece left, a bounded number of
+fillings is tried depth first, and the one that wastes least is taken for good.  The best-fit
+packing of the group stands unless completion needs fewer sequences.
 """
 
 from __future__ import annotations

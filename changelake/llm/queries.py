@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (decontaminate, language, line_dedup, ngram_join, packing, passages, personal_data,
-               token_counts, url_rules, vector_search)
+from . import (decontaminate, language, line_dedup, merkle_manifest, ngram_join, packing, passages,
+               periodic_runs, personal_data, piece_encoding, token_counts, url_rules, vector_search)
 
 #: Address rules: action, host (with its subdomains) and start of the path.
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
@@ -84,3 +84,30 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(docs, personal_data.fit_links(docs))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
                         F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and a digest of what they decode to."""
+    encoded = piece_encoding.encode_texts(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def checked_documents(docs: DataFrame) -> DataFrame:
+    """Every document with ``received_text``, as another copy holds its text, against the
+    manifest of the stored documents."""
+    return (merkle_manifest.row_proofs(docs, received={"text": "received_text"})
+            .select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"),
+                    "folded_root", "verified"))
+
+
+def collapsed_documents(docs: DataFrame) -> DataFrame:
+    """The strongest run of words that repeat at once in every document, with digests of all
+    runs and of the text that keeps one period of each."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    return periodic_runs.collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

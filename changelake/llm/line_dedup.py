@@ -9,6 +9,8 @@ from .tables import SMALL_ROWS, small_side, stored
 
 #: Copies of a host's line list when both sides of the join are shuffled.
 SPREAD = 32
+#: A line on more than this share of a host's pages belongs to the site, copies or not.
+SITE_WIDE = 0.5
 #: Two pages that share this much of their text have a similarity of 0.8 or more.
 COPIED = 0.9
 
@@ -23,8 +25,9 @@ def _line_key(line: Column) -> Column:
 
 
 def _own_pages(pages: DataFrame, ratio: float, min_pages: int, text_col: str,
-               host_col: str) -> DataFrame:
-    """``(host, lines)``: hashes of the lines of each different text that is no copy.
+               host_col: str) -> tuple[DataFrame, DataFrame]:
+    """``(host, lines)``: hashes of the lines of each different text that is no copy; and
+    ``(host, line)``: the lines that stand on most of the host's pages, copies included.
 
     Lines resemble each other if the least or the greatest hash of their three-word shingles
     is equal, which a changed word seldom alters.  A text is a copy if lines with counterparts
@@ -43,6 +46,9 @@ def _own_pages(pages: DataFrame, ratio: float, min_pages: int, text_col: str,
     lines = stored(lines.groupBy("host", "page", "line").agg(
         *[F.min(c).alias(c) for c in ("size", "least", "greatest")]), "page-lines")
     totals = lines.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("n_pages"))
+    site_wide = (lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+                 .join(totals, "host").where(F.col("n") > max(ratio, SITE_WIDE) * F.col("n_pages"))
+                 .select("host", "line"))
     common = stored(
         lines.select("host", "page", F.explode(F.array("least", "greatest")).alias("shingle")).distinct()
         .groupBy("host", "shingle").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
@@ -52,9 +58,10 @@ def _own_pages(pages: DataFrame, ratio: float, min_pages: int, text_col: str,
         lines = lines.join(small_side(common.select("host", F.col("shingle").alias(end),
                                                     F.lit(True).alias(f"{end}_common"))), ["host", end], "left")
     shared = F.when(F.coalesce("least_common", "greatest_common"), F.col("size")).otherwise(0)
-    return stored(lines.groupBy("host", "page").agg(
+    own = stored(lines.groupBy("host", "page").agg(
         F.sum("size").alias("size"), F.sum(shared).alias("shared"), F.collect_list("line").alias("lines"))
         .where(F.col("shared") < COPIED * F.col("size")).select("host", "lines"), "own-pages")
+    return own, site_wide
 
 
 def boilerplate_lines(pages: DataFrame, ratio: float = 0.1, min_pages: int = 3,
@@ -63,15 +70,15 @@ def boilerplate_lines(pages: DataFrame, ratio: float = 0.1, min_pages: int = 3,
 
     A line must also be on ``min_pages`` of them, so that the few pages of a tiny host stay
     whole.  Equal texts are one page, and near copies of a text are none: what they share is
-    their content.  A host has at most (mean distinct lines per page) / ``ratio`` such lines.
+    their content, unless it stands on most pages of the host.  A host has at most (mean distinct lines per page) / ``ratio`` such lines.
     """
-    known = _own_pages(pages, ratio, min_pages, text_col, host_col)
+    known, site_wide = _own_pages(pages, ratio, min_pages, text_col, host_col)
     totals = known.groupBy("host").agg(F.count("*").alias("n_pages"))
     return (known.select("host", F.explode("lines").alias("line"))
             .groupBy("host", "line").agg(F.count("*").alias("n"))
             .where(F.col("n") >= min_pages).join(totals, "host")
-            .where(F.col("n") > ratio * F.col("n_pages"))
-            .groupBy("host").agg(F.collect_list("line").alias("lines")))
+            .where(F.col("n") > ratio * F.col("n_pages")).select("host", "line").union(site_wide)
+            .groupBy("host").agg(F.collect_set("line").alias("lines")))
 
 
 def drop_boilerplate(pages: DataFrame, ratio: float = 0.1, min_pages: int = 3,

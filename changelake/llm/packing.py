@@ -8,6 +8,7 @@ packing of the group stands unless completion needs fewer sequences.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,78 +26,96 @@ from .token_counts import load_tokenizer
 GROUP_PIECES = 20_000
 #: Fillings tried around one piece before the best one found is taken.
 FILLINGS = 200
-#: Words whose token ids a process remembers; as many older ones are kept for reuse.
-REMEMBERED = 600_000
+#: Memory for words whose token ids a process remembers; older ones may take as much again.
+MEMORY = 130 << 20
+#: What a remembered word takes besides its own bytes and those of its ids.
+WORD_BYTES = 200
 
 
 class WordTokens:
     """Token ids of texts for a tokenizer that splits at white space and drops it.
 
     Such a tokenizer treats each word alike wherever it stands, so words are encoded once.
-    If it also sets a final comma or full stop apart and ignores case, words of ASCII
-    letters are encoded once for all these forms.
+    If it also sets a final comma or full stop apart and ignores case, words of Latin letters
+    are encoded once for all these forms, by the tokenizer's model alone.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memory: int = MEMORY):
+        self.memory = memory
         self.tokenizer = load_tokenizer(path)
         whole = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if whole("a\n b") != whole("a") + whole("b"):
             raise ValueError(f"{path} keeps white space in its tokens")
-        special = self.tokenizer.get_added_tokens_decoder().values()
-        self.plain = (whole("Ab,") == whole("ab") + whole(",") and whole("aB.") == whole("ab") + whole(".")
-                      and not any(t.content.isalpha() for t in special))
         self.marks = {mark: np.array(whole(mark.decode()), "<u4").tobytes() for mark in (b",", b".", b"")}
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.letters: dict[int, str] = {}
+        if (whole("Ab,") == whole("ab") + whole(",") and whole("aB.") == whole("ab") + whole(".")
+                and self.tokenizer.pre_tokenizer and not any(t.content.isalpha() for t in special)):
+            for letter in filter(str.islower, map(chr, range(0x180))):
+                units = self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+                if letter.isalpha() and whole(letter) == whole(letter.upper()) == self._model_ids(units):
+                    self.letters[ord(letter)] = units
+        self.plain = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else r"(?!)")
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
+        self.held = 0
+
+    def _model_ids(self, units: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(units)]
+
+    def _remember(self, word: bytes, ids: bytes) -> bytes:
+        self.known[word] = ids
+        self.held += len(word) + len(ids) + WORD_BYTES
+        return ids
 
     def _learn(self, words: set[bytes]) -> None:
-        parts = {}
+        others = []
         for word in words:
-            if word in self.older:
-                self.known[word] = self.older[word]
-                continue
-            mark = word[-1:] if word[-1:] in self.marks else b""
-            stem = word[:-1] if mark else word
-            parts[word] = (stem.lower(), mark) if self.plain and stem.isalpha() else (word, b"")
-        new = []
-        for stem in {stem for stem, _ in parts.values()}.difference(self.known):
-            if stem in self.older:
-                self.known[stem] = self.older[stem]
-            else:
-                new.append(stem)
-        for at in range(0, len(new), 20_000):
-            some = new[at:at + 20_000]
+            ids = self.older.get(word)
+            if ids is None:
+                mark = word[-1:] if word[-1:] in self.marks else b""
+                letters = (word[:-1] if mark else word).decode().lower()
+                if not self.plain.fullmatch(letters):
+                    others.append(word)
+                    continue
+                stem = letters.encode()
+                ids = self.known.get(stem) or self.older.get(stem) or self._remember(
+                    stem, np.array(self._model_ids(letters.translate(self.letters)), "<u4").tobytes())
+                ids += self.marks[mark]
+            self._remember(word, ids)
+        for at in range(0, len(others), 20_000):
+            some = others[at:at + 20_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
             for word, encoding in zip(some, encoded):
-                self.known[word] = np.array(encoding.ids, "<u4").tobytes()
-        for word, (stem, mark) in parts.items():
-            self.known[word] = self.known[stem] + self.marks[mark]
+                self._remember(word, np.array(encoding.ids, "<u4").tobytes())
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         words = text.encode().split()
         new = set(words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.older, self.known, new = self.known, {}, set(words)
+        if self.held > self.memory:
+            self.older, self.known, self.held, new = self.known, {}, 0, set(words)
         self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
-def word_tokens(path: str) -> WordTokens:
-    return WordTokens(path)
+def word_tokens(path: str, memory: int) -> WordTokens:
+    return WordTokens(path, memory)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0,
-                 id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True,
+                 memory: int = MEMORY) -> DataFrame:
     """Tokenised documents, cut only where they exceed ``capacity``.
 
     ``(doc_id, piece, start, length, ids_crc32, ids)``: each document is its token ids and
     then ``end_id``; a null text is an empty one.  ``ids`` holds little-endian unsigned
     32-bit integers; ``with_ids=False`` leaves it null, for plans that need lengths only.
+    ``memory`` bounds the bytes of the words that each process remembers; fewer take more time.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end, width = word_tokens(tokenizer_path), np.uint32(end_id).tobytes(), 4 * capacity
+        tokens, end, width = word_tokens(tokenizer_path, memory), np.uint32(end_id).tobytes(), 4 * capacity
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         for batch in batches:
@@ -219,10 +238,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIEC
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The packing plan of a table of documents: one row per piece, without its ids."""
+                     id_col: str = "doc_id", text_col: str = "text", memory: int = MEMORY) -> DataFrame:
+    """The packing plan of a table of documents: one row per piece, without its ids.
+
+    ``memory`` is as in :func:`token_pieces`.
+    """
     pieces = token_pieces(docs, tokenizer_path, capacity, id_col=id_col, text_col=text_col,
-                          with_ids=False).drop("ids")
+                          with_ids=False, memory=memory).drop("ids")
     return pack(stored(pieces, "pieces"), capacity)
 
 

@@ -31,7 +31,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\s\"'<>|,;]*[0-9@][^\s\"'<>|,;]*")
+# Starts where a token does and never goes back, so long tokens without a digit cost no more.
+_TOKEN = re.compile(r"(?<![^\s\"'<>|,;])[^\s\"'<>|,;0-9@]*+[0-9@][^\s\"'<>|,;]*")
 
 Span = tuple[int, int, int]
 

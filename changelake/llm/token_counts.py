@@ -59,7 +59,8 @@ def spliced_ids(tokenizer, text: str, chunk: int = CHUNK_CHARS,
         ends, shared = _ends(current, text, low), overlap
         while True:
             start = max(joint, high - shared)
-            stop = min(len(text), max(start, high) + chunk)
+            # A chunk without any joint is encoded again with as much text behind it.
+            stop = min(len(text), high + (chunk if start > joint else max(chunk, high - joint)))
             following = encode(start, stop)
             if start == joint:
                 low, high, current, done = start, stop, following, 0

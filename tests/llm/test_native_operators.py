@@ -125,3 +125,14 @@ def test_verdicts_follow_redirects_and_canonical_links(spark):
         11: ("example.com", "/de/1", "example.com/de/", "block"),
         12: ("badexample.com", "/de/1", None, "allow"), 13: ("moved.org", "/", None, "block")}
     assert judge_pages(pages.where("false"), rules).collect() == []
+
+
+def test_a_menu_is_dropped_from_pages_that_hold_little_else(spark):
+    menu = [f"menu entry number {n} of this site" for n in range(12)]
+    pages = [("site", "\n".join([*menu, f"own{n} words{n}"])) for n in range(200)]
+    story = [f"line {n} of a long story that somebody wrote" for n in range(12)]
+    pages += [("news", "\n".join([*story, f"edition {n}"])) for n in range(80)]
+    pages += [("news", "\n".join(f"{n} other {m} text {n * m}" for m in range(12))) for n in range(100)]
+    rows = drop_boilerplate(spark.createDataFrame(pages, "source string, text string")).collect()
+    assert sorted(r.text for r in rows if r.source == "site") == sorted(f"own{n} words{n}" for n in range(200))
+    assert sorted(r.text for r in rows if r.source == "news") == sorted(t for s, t in pages if s == "news")

@@ -5,9 +5,10 @@ All addresses, numbers and cards here are made up for the test.
 
 import random
 import re
+import time
 
 from changelake.llm.personal_data import (
-    find_personal_data, fit_links, passes_luhn, pattern_spans, personal_spans)
+    find_personal_data, fit_links, passes_luhn, pattern_spans, personal_spans, read_document)
 
 PLAIN = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -68,3 +69,9 @@ def test_identifiers_are_found_where_no_pattern_fits(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: (r.base_spans, r.spans) for r in find_personal_data(docs, fit_links(docs)).collect()}
     assert found[300] == ("", "id:5:16,id:24:35") and found[301] == ("", "")
+
+
+def test_a_long_text_without_spaces_takes_seconds():
+    started = time.monotonic()
+    doc = read_document("中" * 1_000_000 + " a1b2c3 " + "x" * 1_000_000 + "7", [])
+    assert len(doc.spans) == 2 and time.monotonic() - started < 20

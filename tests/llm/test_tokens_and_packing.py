@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -46,10 +47,9 @@ def test_token_counts(spark):
     assert token_counts(docs.where("false"), BYTE_LEVEL).collect() == []
 
 
-def test_word_by_word_equals_whole_texts(monkeypatch):
-    monkeypatch.setattr(packing, "REMEMBERED", 50)
+def test_word_by_word_equals_whole_texts():
     rng = random.Random(11)
-    tokens, whole = packing.WordTokens(WORD_LEVEL), load_tokenizer(WORD_LEVEL)
+    tokens, whole = packing.WordTokens(WORD_LEVEL, memory=10_000), load_tokenizer(WORD_LEVEL)
     parts = ["The", "the,", "THE.", "don't", "J\u030c", "<|STARTOFTEXT|>", "<|startoftext|>,", "x..", ".", ",",
              "a1.", "e\u0301,", "É.", "\u0301", "It's,", "\xa0b", "it.s", "A", "İ", "ΑΣ", "ΑΣ."]
     for _ in range(500):
@@ -95,3 +95,11 @@ def test_completion_never_needs_more_than_best_fit():
         assert len(found) <= len(fitted)
         better += len(found) < len(fitted)
     assert better
+
+
+def test_a_long_unbroken_run_takes_seconds():
+    tokenizer = load_tokenizer(BYTE_LEVEL)
+    text, started = "abcdefgh" * 125_000, time.monotonic()
+    ids = [i for run in spliced_ids(tokenizer, text) for i in run]
+    assert time.monotonic() - started < 30
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids

@@ -40,9 +40,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's place in training sequences of 2,048 tokens."""
     return packing.packed_documents(
-        docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), memory=PACKING_MEMORY)
 
 
+#: Bytes of remembered words per process when packing: executors hold other stages' memory too.
+PACKING_MEMORY = 24 << 20
+
 STAGES = [
     ("language ID", identify_language),
     ("line dedup", drop_boilerplate_lines),

@@ -13,10 +13,12 @@ and carry what crosses a bucket boundary through a small per-bucket summary:
    so plain equality matches null keys too, and the join uses the clustering and sort
    order of step 1: only the summary side moves.
 
-The bucket must not decrease along the order: it is ``floor(order_value / width)``.
-Buckets are equal-width ranges of the ordering value, so their size follows the data's
-density; ``width`` is the knob (default: one minute of time or of log sequence).
-Rows whose ordering value is NULL share one bucket, placed last.
+The bucket must not decrease along the order.  Two kinds exist:
+
+* ranges cut by the data (``in_log_order`` and ``log_range``): even however the ordering values
+  are spread, equal and null values included; the rows are sorted and written once;
+* equal-width ranges of the ordering value (``time_bucket``, ``number_bucket``): no extra pass,
+  but their size follows the data's density.  Rows without a value share one, placed last.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ..sinks.tables import hashable_columns, materialized
+
 # One minute expressed in the units of the orderings used in this library.
 MINUTE_MICROS = 60_000_000
 # Log sequence numbers grow by about 1e5 per millisecond of capture time.
@@ -48,6 +52,28 @@ def number_bucket(value: str | Column, width: int = MINUTE_OF_LSN) -> Column:
     return F.floor(c / F.lit(width)).cast("bigint")
 
 
+def in_log_order(df: DataFrame, order: list[Column], out: str = "log_number") -> DataFrame:
+    """``df`` with a number per row that grows with ``order``, unique and with gaps.
+
+    The rows are sorted into ranges whose borders come from a sample of the order itself, with
+    the row's hash and place as last terms.  So ranges are even however the values are spread,
+    and a border may also pass between equal or null values.  :func:`log_range` of the number
+    is the range, which serves as ``bucket`` of the operators below.  The result is written to
+    the shared folder: numbers must not change when a lost executor's work is repeated.
+    """
+    sort = [*order, F.col("_hash"), F.col("_place")]
+    rows = (df.withColumn("_hash", F.xxhash64(*hashable_columns(df)))
+            .withColumn("_place", F.monotonically_increasing_id())
+            .repartitionByRange(*sort).sortWithinPartitions(*sort)
+            .withColumn(out, F.monotonically_increasing_id()))
+    return materialized(rows.drop("_hash", "_place"), "log-order")
+
+
+def log_range(number: str = "log_number") -> Column:
+    """The range of a row numbered by :func:`in_log_order`."""
+    return F.shiftright(F.col(number), 33)
+
+
 def _keys(keys) -> list[str]:
     return list(keys) if isinstance(keys, (list, tuple)) else [keys]
 
@@ -125,22 +151,29 @@ def next_in_sequence(df: DataFrame, keys, seq: str, bucket: Column,
 
 
 def previous_in_sequence(df: DataFrame, keys, order: list[Column], bucket: Column,
-                         value: Column, out: str = "previous") -> DataFrame:
+                         value: Column, out: str = "previous", number: str | None = None) -> DataFrame:
     """``value`` of the previous row of the same key in ``order`` (NULL for the first).
 
-    ``value`` may be a struct; NULL values are carried faithfully.
+    ``value`` may be a struct; NULL values are carried faithfully.  ``number`` names a column
+    that counts the key's rows from 1, in the same pass.
     """
     keys = _keys(keys)
     d = _in_parts(df, keys, bucket).withColumn("_v", F.struct(value.alias("v")))
     # The last row of each bucket, found by the same order (struct comparison of the
     # order values picks the largest).
     order_struct = F.struct(*[o for o in _plain_order(order)])
-    summary = d.groupBy(_PART).agg(F.max_by("_v", order_struct).alias("_last"))
+    summary = d.groupBy(_PART).agg(F.struct(
+        F.max_by("_v", order_struct).alias("value"), F.count("*").alias("rows")).alias("_last"))
     w_in = Window.partitionBy(_PART).orderBy(*order)
     d = (d.withColumn("_lag", F.lag("_v").over(w_in))
          .withColumn("_pos", F.row_number().over(w_in)))
-    joined = _carry(d, summary, F.lag("_last").over(_parts_in_order(keys)), "_prev_last")
-    picked = F.when(F.col("_pos") == 1, F.col("_prev_last")).otherwise(F.col("_lag"))
+    parts = _parts_in_order(keys)
+    before = F.struct(F.lag("_last.value").over(parts).alias("value"), F.sum("_last.rows").over(
+        parts.rowsBetween(Window.unboundedPreceding, -1)).alias("rows"))
+    joined = _carry(d, summary, before, "_prev_last")
+    picked = F.when(F.col("_pos") == 1, F.col("_prev_last.value")).otherwise(F.col("_lag"))
+    if number:
+        joined = joined.withColumn(number, F.coalesce("_prev_last.rows", F.lit(0)) + F.col("_pos"))
     return (joined.withColumn(out, picked["v"])
             .drop("_v", "_lag", "_pos", "_prev_last", _PART))
 

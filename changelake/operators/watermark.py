@@ -4,8 +4,8 @@ A streaming engine keeps, per input, the largest event time seen so far minus an
 allowed delay; a row whose window already ended at or before that watermark is late
 and dropped.  Replaying a stored log in arrival order gives the same decisions
 deterministically: the watermark at a row is the running maximum of event time over
-strictly earlier arrivals, minus the delay.  The running maximum is split by arrival
-time ranges (``operators.sequence``), so one busy topic is not one task.
+strictly earlier arrivals, minus the delay.  The running maximum is split into even ranges
+of the arrival order (``operators.sequence``), so one busy topic or minute is not one task.
 """
 
 from __future__ import annotations
@@ -13,21 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sequence import running_aggregate, time_bucket
+from .sequence import in_log_order, log_range, running_aggregate
 
 
 def arrival_watermark(df: DataFrame, inputs: list[str], event_time: str,
-                      arrival_order: list[Column], arrival_time: str, delay: str,
+                      arrival_order: list[Column], delay: str,
                       out: str = "watermark") -> DataFrame:
     """Add the watermark in force when each row arrived (NULL for an input's first row).
 
     ``delay`` is an interval literal such as ``'2 seconds'``.
     """
-    with_max = running_aggregate(df, inputs, arrival_order, time_bucket(arrival_time),
+    log = in_log_order(df, arrival_order, "_arrival")
+    with_max = running_aggregate(log, inputs, [F.col("_arrival")], log_range("_arrival"),
                                  F.col(event_time), fn="max", inclusive=False,
                                  out="_max_before")
     return (with_max.withColumn(out, F.col("_max_before") - F.expr(f"INTERVAL {delay}"))
-            .drop("_max_before"))
+            .drop("_max_before", "_arrival"))
 
 
 def tumbling_window(ts: str, size: str) -> Column:

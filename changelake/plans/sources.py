@@ -7,6 +7,7 @@ replaying them in event-time order into a keyed table gives the current state.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import DECIMAL_TEXT_PATTERN, MONEY, utc_timestamp
 from ..operators.positions import with_row_position
 from ..operators.sequence import (
-    number_bucket, previous_in_sequence, running_aggregate, time_bucket)
+    in_log_order, log_range, number_bucket, previous_in_sequence, running_aggregate, time_bucket)
 from ..operators.upsert import event_time_order, keyed_upsert, table_change_feed
 from ..sinks.tables import latest_version
 from ..sources.csv import csv_inferred_scan, csv_strict_scan, csv_tolerant_scan
@@ -239,12 +240,12 @@ def replay_schedule(spark: SparkSession, folder: str) -> DataFrame:
                          position.alias("position"))
 
 
-def change_capture_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Source row versions as change events per key, routed to one topic per table.
+def logged_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source row as one upsert: ``(topic, row_key, event_time, log_number, seq, before,
+    after)``.
 
-    Every source row is one upsert; a key's upserts are numbered in event-time order
-    (``c`` first, ``u`` after) and each carries the previous upsert's image as
-    ``before``.  Numbering and the previous image are split by time ranges per key.
+    Upserts are logged in event-time order, null times last.  The log number orders a topic's
+    changes; ``seq`` numbers a key's upserts from 1, and ``before`` is the previous one's image.
     """
     parts = []
     for s in SOURCE_TABLES:
@@ -254,30 +255,27 @@ def change_capture_events(spark: SparkSession, folder: str) -> DataFrame:
         parts.append(rows.select(
             F.lit(TOPIC_PREFIX + s.name).alias("topic"),
             F.col(s.key).cast("string").alias("row_key"),
-            utc_timestamp("event_timestamp").alias("_ts"),
-            row_text(rows).alias("_h"),
-            image.alias("after")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    keys = ["topic", "row_key"]
-    order = [F.col("_ts").asc_nulls_last(), F.col("_h")]
-    numbered = running_aggregate(union, keys, order, time_bucket("_ts"),
-                                 F.lit(1).cast("bigint"), fn="sum", out="_seq")
-    with_before = previous_in_sequence(
-        numbered, keys, [F.col("_seq")], number_bucket("_seq", 100_000),
-        F.col("after"), out="before")
-    return with_before.select(
-        "topic", "row_key", F.col("_seq").cast("int").alias("seq"),
-        F.when(F.col("_seq") == 1, "c").otherwise("u").alias("op"), "before", "after")
-
-
-def write_change_events(events: DataFrame, path: str) -> None:
-    """Write change events as JSON envelopes, one folder per topic."""
-    envelope = events.select(
-        "topic", F.to_json(F.struct("before", "after", "op", "seq"),
-                           {"ignoreNullFields": "false"}).alias("value"))
-    envelope.write.mode("errorifexists").partitionBy("topic").text(path)
+            utc_timestamp("event_timestamp").alias("event_time"),
+            row_text(rows).alias("_text"), image.alias("after")))
+    union = reduce(DataFrame.unionByName, parts)
+    log = in_log_order(union, [F.col("event_time").asc_nulls_last(), F.col("_text")]).drop("_text")
+    return previous_in_sequence(log, ["topic", "row_key"], [F.col("log_number")], log_range(),
+                                F.col("after"), out="before", number="seq")
+
+
+def change_capture_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Source row versions as change events per key, routed to one topic per table.
+
+    A key's upserts are numbered in event-time order (``c`` first, ``u`` after) and each
+    carries the previous upsert's image as ``before``.
+    """
+    return logged_changes(spark, folder).select(
+        "topic", "row_key", F.col("seq").cast("int").alias("seq"), operation_of("seq"), "before", "after")
+
+
+def operation_of(seq: str) -> Column:
+    """``op`` of a key's upsert: the first creates the row, others update it."""
+    return F.when(F.col(seq) == 1, "c").otherwise("u").alias("op")
 
 
 # ----------------------------------------------------------- JSON round trip, totals
@@ -324,7 +322,7 @@ def user_totals(spark: SparkSession, folder: str) -> DataFrame:
 def currency_running_total(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative deposit amount per currency after each row, in event-time order.
 
-    A running sum split by event-time ranges: no currency is ever one task.
+    A running sum split into even ranges of the order: no currency is ever one task.
     """
     rows = source_rows(spark, folder, "deposit")
     ts = utc_timestamp("event_timestamp")
@@ -334,8 +332,8 @@ def currency_running_total(spark: SparkSession, folder: str) -> DataFrame:
     order = [F.col("_ts").asc_nulls_last(), F.col("id").asc_nulls_first(),
              F.col("user_id").asc_nulls_first(), F.col("_amount_text").asc_nulls_first(),
              F.col("tx_status").asc_nulls_first(), F.col("event_timestamp").asc_nulls_first()]
-    out = running_aggregate(d, ["currency"], order, time_bucket("_ts"), F.col("amount"),
-                            fn="sum", out="running_total")
+    out = running_aggregate(in_log_order(d, order), ["currency"], [F.col("log_number")], log_range(),
+                            F.col("amount"), fn="sum", out="running_total")
     return out.select("id", "event_timestamp", "user_id", "currency", "amount",
                       "running_total")
 

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import new_work_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -34,6 +36,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def materialized(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read back, so that later steps see the
+    same rows whatever happens to the executors that computed them."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish(df: DataFrame, path: str, staging_root: str, partition_by: list[str] | None = None,
             fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` only if computing ``df`` succeeds.

@@ -39,7 +39,7 @@ def by_business_time(messages: DataFrame) -> DataFrame:
 def window_sums(batch: DataFrame, clocks: DataFrame, size: str, delay: str) -> DataFrame:
     """What one batch adds: created amounts per topic, window, currency and lateness."""
     rows = arrival_watermark(batch.where("at IS NOT NULL"), ["topic"], "at", kafka_arrival_order(),
-                             "kafka_ts", delay).withColumn("w", tumbling_window("at", size))
+                             delay).withColumn("w", tumbling_window("at", size))
     carried = F.col("latest") - F.expr(f"INTERVAL {delay}")
     late = is_late(F.col("w.end"), F.greatest("watermark", carried))
     created = F.col("op") == "c"

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from changelake.operators.positions import with_row_position
 from changelake.operators.sequence import (
-    next_in_sequence, number_bucket, previous_in_sequence, running_aggregate, top_n_per_group)
+    in_log_order, log_range, next_in_sequence, number_bucket, previous_in_sequence, running_aggregate,
+    top_n_per_group)
 
 
 @pytest.fixture(scope="module")
@@ -157,3 +158,21 @@ def test_hot_key_is_spread_over_tasks(spark):
     out = running_aggregate(rows, ["k"], [F.col("seq")], bucket, F.col("one"), out="n")
     got = {r.k: r.m for r in out.groupBy("k").agg(F.max("n").alias("m")).collect()}
     assert got == {"hot": 16000, "cold": 4000}
+
+
+def test_log_ranges_are_even_when_most_rows_share_one_minute(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id", "id % 3 AS key", "CASE WHEN id % 10 < 4 THEN NULL WHEN id % 10 < 9 THEN 7 ELSE id END AS at")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        log = in_log_order(rows, [F.col("at").asc_nulls_last()])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    sizes = [r["count"] for r in log.groupBy(log_range()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 2 * 40_000 / 8
+    counted = running_aggregate(log, ["key"], [F.col("log_number")], log_range(), F.lit(1), out="n").collect()
+    for key in range(3):
+        own = sorted((r for r in counted if r.key == key), key=lambda r: r.n)
+        assert [r.n for r in own] == list(range(1, len(own) + 1))
+        times = [r["at"] if r["at"] is not None else 1 << 60 for r in own]
+        assert times == sorted(times)

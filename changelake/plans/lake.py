@@ -23,6 +23,7 @@ from ..functions.parsing import (
     normalize_operation, stream_of_landing_file, utc_timestamp)
 from ..operators.expectations import (
     Rule, enforce, enforce_while_deduplicating, expect_in_set, expect_not_null)
+from ..sinks.published import PublishedTables
 from ..sources.tables import read_table
 
 # Landing streams that feed bronze; the app event stream has its own report only.
@@ -252,7 +253,10 @@ class StoredLake(Lake):
     """
 
     def _table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}")
+        path = f"{self.folder.rstrip('/')}/{name}"
+        if name == "fact":
+            path = PublishedTables(self.spark, self.folder).path(name)
+        df = self.spark.read.parquet(path)
         return df.drop(*[c for c in ("writer", "sink_batch") if c in df.columns])
 
     def landing(self) -> DataFrame:

@@ -8,8 +8,10 @@ Each call processes what is available and stops (``availableNow``):
 * silver: one stream over bronze feeding the three silver tables.  Each batch is typed
   and de-duplicated against itself and against earlier silver batches (an exact repeat has the same capture date, so
   the anti-join only touches those dates), then checked and written per batch.
-* fact, daily amounts, current transactions and user level history: rebuilt from silver and
-  published through a staging copy.
+* fact and daily amounts: rebuilt for the capture days that the new silver rows touch; current
+  transactions and user level history: rebuilt from silver.  All four are published in one
+  step (``sinks.published``), so a run that dies earlier leaves the last version readable, and
+  the next run catches up.
 
 New lines are checked against the fail rules of every layer before bronze takes them: a run
 that fails leaves all tables as they were, and succeeds once its landed file is corrected.
@@ -20,7 +22,9 @@ ones the de-duplication reads, so reruns never double a row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +32,21 @@ from pyspark.sql import functions as F
 from ..config import RunInfo, apply_session_settings
 from ..operators.expectations import ExpectationFailed, enforce
 from ..operators.history import current_state
-from ..sinks.tables import publish, range_clustered, rebalanced, write_batch
+from ..functions.parsing import MONEY
+from ..sinks.published import PublishedTables, TablePaths
+from ..sinks.tables import range_clustered, rebalanced, write_batch
+from ..streaming.jobs import land_change_topics
 from ..streaming.sources import landing_file_stream
 from .lake import (
-    BRONZE_COLUMNS, BRONZE_STREAMS, FACT_COLUMNS, SILVER_TABLES, bronze, fact_rules, silver_rules,
-    silver_columns, silver_typed, tag_transactions, transaction_fact, with_silver_audit)
+    BRONZE_COLUMNS, BRONZE_STREAMS, FACT_COLUMNS, SILVER_TABLES, bronze, fact_rules, money_sum,
+    silver_rules, silver_columns, silver_typed, tag_transactions, transaction_fact, with_silver_audit)
 from .history import TX_KEYS, level_history
 from .marts import sum_daily_amounts
 from .quarantine import broken_lines
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Tables published together after silver.
+PUBLISHED = ["fact", "daily_amounts", "current_transactions", "user_level_history"]
 
 
 @dataclass(frozen=True)
@@ -139,7 +148,7 @@ def _stage_silver(spark: SparkSession, paths: LakePaths, stream: str, run: RunIn
 class RefreshReport:
     """What a refresh published and what its drop and warn rules counted."""
 
-    tables: dict[str, str] = field(default_factory=dict)
+    tables: Mapping[str, str] = field(default_factory=dict)
     rule_counts: dict[tuple[str, str], int] = field(default_factory=dict)
 
     def add(self, table: str, rule: str, count: int) -> None:
@@ -172,26 +181,77 @@ def refresh_lake(spark: SparkSession, landing_root: str, lake_root: str,
          .foreachBatch(_silver_batch(spark, paths, run, report)).trigger(**AVAILABLE_NOW).start())
     q.awaitTermination()
 
+    _publish_changes(spark, paths, report)
+    report.tables = TablePaths(spark, lake_root, ["bronze", *SILVER_TABLES.values()], PUBLISHED)
+    return report
+
+
+def _publish_changes(spark: SparkSession, paths: LakePaths, report: RefreshReport) -> None:
+    """Bring the published tables up to the newest silver batch; without one, do nothing."""
+    published = PublishedTables(spark, paths.root)
+    newest, days = 0, set()
+    for stream, table in SILVER_TABLES.items():
+        if _exists(spark, paths.table(table)):
+            # Batches and days are folder names; a new batch spans few days.
+            new = (spark.read.parquet(paths.table(table)).where(F.col("sink_batch") >= published.covers)
+                   .select("sink_batch", "date_partition").distinct().collect())
+            newest = max([newest, *(r.sink_batch + 1 for r in new)])
+            days |= {r.date_partition for r in new if stream != "user_level"}
+    if published.folders and newest <= published.covers:
+        return
     deposits = _silver_or_empty(spark, paths, "deposit")
     withdrawals = _silver_or_empty(spark, paths, "withdrawals")
+    changed = F.col("date_partition").isin(*days)
     warned = Observation("fact_warnings")
-    fact = range_clustered(transaction_fact(deposits, withdrawals),
-                           ["currency", "transaction_type"])
+    fact = range_clustered(transaction_fact(deposits.where(changed), withdrawals.where(changed)),
+                           ["date_partition", "currency", "transaction_type"])
     # Observed above the range partitioning, so its sampling pass is not counted.
     fact = fact.observe(warned, *[F.count_if(r.violated()).alias(r.name)
                                   for r in fact_rules() if r.action == "warn"])
-    published_fact = publish(fact, paths.table("fact"), paths.staging)
+    new_fact = published.write_days("fact", fact, sorted(days))
     for name, count in warned.get.items():
         report.add("fact", name, count)
-    publish(sum_daily_amounts(published_fact), paths.table("daily_amounts"), paths.staging)
-    publish(current_state(tag_transactions(deposits, withdrawals), TX_KEYS).select(*FACT_COLUMNS),
-            paths.table("current_transactions"), paths.staging)
-    publish(level_history(_silver_or_empty(spark, paths, "user_level"), ["user_id", "jurisdiction"]),
-            paths.table("user_level_history"), paths.staging)
-    report.tables = {name: paths.table(name) for name in
-                     ["bronze", *SILVER_TABLES.values(), "fact", "daily_amounts",
-                      "current_transactions", "user_level_history"]}
-    return report
+    published.write_days("daily_amounts", sum_daily_amounts(new_fact), sorted(days))
+    published.write("current_transactions", current_state(
+        tag_transactions(deposits, withdrawals), TX_KEYS).select(*FACT_COLUMNS))
+    published.write("user_level_history", level_history(
+        _silver_or_empty(spark, paths, "user_level"), ["user_id", "jurisdiction"]))
+    published.publish(newest)
+
+
+def refresh_from_topics(spark: SparkSession, messages: DataFrame, landing_root: str, lake_root: str,
+                        run: RunInfo | None = None) -> RefreshReport:
+    """Land new change messages, take the landed lines through every layer, then stop.
+
+    ``messages`` is a stream in the stored-topic layout.  Landed lines stay when a check fails;
+    the tables after them stay as they were until the landed file is corrected.
+    """
+    land_change_topics(messages, landing_root, LakePaths(lake_root).checkpoint("landing"),
+                       AVAILABLE_NOW).awaitTermination()
+    return refresh_lake(spark, landing_root, lake_root, run)
+
+
+#: The report under which each table of a refreshed lake can also be computed from its source.
+TABLE_REPORTS = {
+    "bronze": "bronze_ingest", "silver_deposit": "silver_deposit", "silver_withdrawal": "silver_withdrawal",
+    "silver_user_level": "silver_user_level", "fact": "transaction_fact",
+    "current_transactions": "current_transactions", "user_level_history": "user_level_history",
+    "daily_amounts": "daily_amounts"}
+
+
+def rows_by_day(spark: SparkSession, report: RefreshReport) -> DataFrame:
+    """``(table_name, date_partition, row_count, amount_total)`` of every table of a lake, for
+    comparing runs; tables without amounts have no total."""
+    counts = []
+    for table, name in TABLE_REPORTS.items():
+        if table not in report.tables or not (table in PUBLISHED or _exists(spark, report.tables[table])):
+            continue
+        rows = spark.read.parquet(report.tables[table])
+        amount = next((c for c in ("amount", "amount_sum") if c in rows.columns), None)
+        total = money_sum(amount) if amount else F.lit(None).cast(MONEY)
+        counts.append(rows.groupBy("date_partition").agg(F.count("*").alias("row_count"), total.alias("amount_total"))
+                      .select(F.lit(name).alias("table_name"), "date_partition", "row_count", "amount_total"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _silver_or_empty(spark: SparkSession, paths: LakePaths, stream: str) -> DataFrame:

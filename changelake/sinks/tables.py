@@ -1,17 +1,15 @@
-"""Writing tables: staged publishing, clustered layouts, compaction, idempotent batches.
+"""Writing tables: intermediate results, clustered layouts, compaction, idempotent batches.
 
 Plain Parquet has no transactions, so these writers follow three rules:
 
 * never overwrite a path the same plan reads (write a new location instead);
-* a run that fails publishes nothing (write to a staging folder first; the old table
-  is replaced only after every rule passed);
+* a run that fails publishes nothing (readers take the newest complete version, see
+  ``sinks.published``);
 * a retried streaming batch replaces its own output (one folder per batch id).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +27,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging output)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def materialized(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back, so that later steps see the
     same rows whatever happens to the executors that computed them."""
@@ -44,31 +35,6 @@ def materialized(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish(df: DataFrame, path: str, staging_root: str, partition_by: list[str] | None = None,
-            fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df`` only if computing ``df`` succeeds.
-
-    ``df`` is first written to a fresh staging folder under ``staging_root`` (any
-    failing expectation aborts that write); only then is the published table replaced
-    from the staged copy.  Returns the published table.
-    """
-    spark = df.sparkSession
-    staging = f"{staging_root.rstrip('/')}/staging-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    try:
-        writer.format(fmt).save(staging)
-        staged = spark.read.format(fmt).load(staging)
-        out = staged.write.mode("overwrite")
-        if partition_by:
-            out = out.partitionBy(*partition_by)
-        out.format(fmt).save(path)
-    finally:
-        remove_own_folder(spark, staging)
-    return spark.read.format(fmt).load(path)
-
-
 def range_clustered(df: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:
     """``df`` range-partitioned on ``cols`` (plus a row hash to split heavy values) and
     sorted by ``cols`` within each partition: the layout of a clustered write."""

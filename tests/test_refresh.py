@@ -7,7 +7,9 @@ from decimal import Decimal
 import pytest
 
 from changelake.plans.lake import open_lake
+from changelake.plans import refresh
 from changelake.plans.refresh import refresh_lake
+from changelake.sinks.published import PublishedTables
 from changelake.streaming.sources import table_stream
 
 from builders import deposit, landing_line, level, withdrawal
@@ -120,3 +122,44 @@ def test_failed_run_changes_no_layer_and_a_corrected_file_goes_through(spark, tm
                       "fact": 4, "daily_amounts": 2, "current_transactions": 3, "user_level_history": 1}
     current = spark.read.parquet(tables["current_transactions"]).where("transaction_type = 'deposit'")
     assert [r.amount for r in current.collect()] == [Decimal(12)]
+
+
+def files_of(spark, report, table):
+    return {r[0] for r in spark.read.parquet(report.tables[table]).select("_metadata.file_path").distinct().collect()}
+
+
+def test_only_changed_days_are_written_again(spark, tmp_path):
+    root, lake = str(tmp_path), str(tmp_path / "lake")
+    day = "2024-01-06 10:00:00.000Z"
+    first = [landing_line("deposit", "c", 1, deposit(1, "10")), landing_line("deposit", "c", 2, deposit(2, "5"), day)]
+    land(root, "part-a", first)
+    report = refresh_lake(spark, f"{root}/landing", lake)
+    before = {table: files_of(spark, report, table) for table in ("fact", "daily_amounts")}
+    land(root, "part-b", [landing_line("deposit", "c", 3, deposit(3, "1"), day)])
+    report = refresh_lake(spark, f"{root}/landing", lake)
+    whole = refresh_lake(spark, f"{root}/landing", str(tmp_path / "again"))
+    for table, files in before.items():
+        now = files_of(spark, report, table)
+        assert len(files & now) == 1 and len(files - now) == 1
+        rows = [sorted(map(tuple, spark.read.parquet(r.tables[table]).collect()), key=str) for r in (report, whole)]
+        assert rows[0] == rows[1]
+    assert files_of(spark, refresh_lake(spark, f"{root}/landing", lake), "fact") == files_of(spark, report, "fact")
+
+
+def test_a_run_that_dies_while_publishing_changes_nothing(spark, tmp_path, monkeypatch):
+    root, lake = str(tmp_path), str(tmp_path / "lake")
+    land(root, "part-a", [landing_line("deposit", "c", 1, deposit(1, "10"))])
+    report = refresh_lake(spark, f"{root}/landing", lake)
+    rows = lambda: {t: sorted(map(str, spark.read.parquet(report.tables[t]).collect())) for t in refresh.PUBLISHED}
+    before = rows()
+    land(root, "part-b", [landing_line("deposit", "c", 2, deposit(2, "7"))])
+    for step in ("write_days", "write", "publish"):
+        with monkeypatch.context() as broken:
+            def die(*args, **kwargs):
+                raise OSError("disk gone")
+            broken.setattr(PublishedTables, step, die)
+            with pytest.raises(OSError):
+                refresh_lake(spark, f"{root}/landing", lake)
+        assert rows() == before
+    refresh_lake(spark, f"{root}/landing", lake)
+    assert len(rows()["fact"]) == 2

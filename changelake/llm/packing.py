@@ -115,6 +115,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
     ``memory`` bounds the bytes of the words that each process remembers; fewer take more time.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier stages left in this process
         tokens, end, width = word_tokens(tokenizer_path, memory), np.uint32(end_id).tobytes(), 4 * capacity
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]

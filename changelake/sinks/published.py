@@ -41,6 +41,11 @@ class PublishedTables:
             raise KeyError(table)
         return f"{self.root}/{table}/" + (folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
 
+    def paths_of_days(self, table: str, days: list) -> list[str]:
+        """Where the named days of a table kept by day stand, those without rows left out."""
+        folders = [self.folders.get((table, str(day))) for day in days]
+        return [f"{self.root}/{table}/{folder}" for folder in folders if folder]
+
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a whole table anew; it counts once :meth:`publish` has run."""
         folder = uuid.uuid4().hex

@@ -133,12 +133,11 @@ def latest_version(spark: SparkSession, target_path: str) -> tuple[int, str] | N
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
         return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                n = int(name[1:])
-                if best is None or n > best[0]:
-                    best = (n, status.getPath().toString())
-    return best
+    folders = {status.getPath().getName(): status.getPath() for status in fs.listStatus(root)
+               if status.isDirectory()}
+    numbers = sorted((int(name[1:]) for name in folders if name[:1] == "v" and name[1:].isdigit()), reverse=True)
+    for number in numbers:  # nearly always the first is complete
+        path = folders[f"v{number}"]
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            return number, path.toString()
+    return None

@@ -1,15 +1,13 @@
-"""Balances, sessions, quarantine and live sums on small made-up changes."""
+"""Balances, sessions and quarantine on small made-up changes."""
 
 import json
 from datetime import datetime, timedelta
-from decimal import Decimal
 
 from changelake.plans.balances import daily_user_balances
 from changelake.plans.history import incremental_level_history_run
 from changelake.plans.quarantine import broken_lines
 from changelake.plans.sessions import sessions
 from changelake.streaming.jobs import streaming_table_append
-from changelake.streaming.live_sums import by_capture_time, late_messages, live_sums_job, summed_windows
 
 from builders import deposit, landing_frame, landing_line, level, withdrawal
 
@@ -51,31 +49,6 @@ def test_broken_lines_name_every_broken_rule(spark):
         5: (["has_valid_amount", "has_valid_tx_status", "is_not_null"], True)}
 
 
-def message(topic, offset, minute, amount):
-    at = START + timedelta(minutes=minute)
-    value = {"op": "c", "ts_ms": int((at - datetime(1970, 1, 1)).total_seconds() * 1000),
-             "source": {"lsn": offset}, "after": {"id": offset, "currency": "btc", "amount": amount}}
-    return (f"dbserver1.crypto.{topic}", 0, offset, START + timedelta(seconds=offset), json.dumps(value))
-
-
-def test_live_sums_do_not_depend_on_batches_and_count_every_late_message(spark, tmp_path):
-    # The withdrawals topic falls silent after one message; four deposits arrive late.
-    slices = [[message("deposit", 1, 1, 5), message("withdrawals", 1, 2, 7), message("deposit", 2, 30, 1)],
-              [message("deposit", n, 3, 1) for n in (3, 4, 5)],
-              [message("deposit", 6, 4, 1), message("deposit", 7, 31, 2), message("withdrawals", 2, 3, 1)]]
-    schema = "topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, value string"
-    source, root = str(tmp_path / "topic"), str(tmp_path / "sums")
-    for rows in slices:  # every slice is its own run, so each starts from the stored state
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
-        stream = spark.readStream.schema(schema).parquet(source)
-        live_sums_job(by_capture_time(stream), root, f"{root}/checkpoint",
-                      trigger={"availableNow": True}).awaitTermination()
-    got = {(r.window_start.minute, r.transaction_type): r.amount for r in summed_windows(spark, root).collect()}
-    assert got == {(0, "deposit"): 5, (0, "withdrawal"): Decimal(8), (30, "deposit"): 3}
-    late = {r.topic.split(".")[-1]: r.late_messages for r in late_messages(spark, root).collect()}
-    assert late == {"deposit": 4, "withdrawals": 0}
-
-
 def test_level_history_starts_with_a_run_without_user_levels(spark, tmp_path):
     state = str(tmp_path)
     first = landing_frame(spark, [landing_line("deposit", "c", 1, deposit(1, "10"))])

@@ -5,6 +5,7 @@ import math
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from changelake.plans import history, marts, monitoring, sources, topics
+from changelake.streaming import reports
 
 from comparison import rows_of_duck
 
@@ -94,7 +95,7 @@ def test_live_deposit_average_brute_force(spark, folder, duck):
         total, n = sums.get(key, (Decimal(0), 0))
         sums[key] = (total + Decimal(amount), n + 1)
     got = {(r.window_end.timestamp(), r.currency): r.avg_amount for r in
-           topics.live_deposit_average(spark, folder).collect()}
+           reports.live_deposit_average(spark, folder).collect()}
     assert len(got) == len(sums)
     for (end, cur), (total, n) in sums.items():
         with localcontext() as ctx:

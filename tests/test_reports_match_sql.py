@@ -44,7 +44,7 @@ REPORTS = {
     "topic_partition_stats": topics.topic_partition_stats,
     "topic_redeliveries": topics.topic_redeliveries,
     "watermark_monitor": topics.watermark_monitor,
-    "live_window_count": topics.live_window_count,
+    "live_window_count": reports.live_window_count,
     "live_currency_sums": reports.live_currency_sums,
     "live_currency_sums_by_event_time": reports.live_currency_sums_by_event_time,
     "live_sums_reconciliation": reports.live_sums_reconciliation,

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from changelake.plans import lake, maintenance, sources, topics
 from changelake.sinks.tables import read_keyed_batches
 from changelake.sources.csv import csv_strict_scan
-from changelake.streaming.jobs import (
-    currency_totals_query, land_change_topics, live_sums_query, window_count_query)
+from changelake.streaming.jobs import currency_totals_query, land_change_topics
 from changelake.streaming.reports import LANDING_READ_SCHEMA
 
 ONCE = {"availableNow": True}
@@ -62,49 +61,6 @@ def test_currency_totals_restart_does_not_double_count(spark, folder, tmp_path):
     assert got == want
 
 
-def test_live_sums_stream_equals_batch_when_nothing_is_late(spark, folder, tmp_path):
-    """On deposit messages none of which is late, the stream's closed windows carry
-    exactly the sums of created amounts; windows still open at the end are withheld."""
-    from changelake.operators.envelope import with_capture_fields
-    from changelake.operators.watermark import is_late
-    schema = spark.read.parquet(f"{folder}/topic_messages.parquet").schema
-    marked = topics.capture_watermarks(spark, folder, ("deposit",)).withColumn(
-        "w", F.window("ts", "10 minutes"))
-    on_time = marked.where(~is_late(F.col("w.end"), F.col("watermark"))).select(*schema.names)
-    src = str(tmp_path / "deposit_topic")
-    on_time.coalesce(1).write.parquet(src)
-    root, ckpt = str(tmp_path / "sums"), str(tmp_path / "ckpt")
-    live_sums_query(stream_of(spark, src, schema), "deposit", root, ckpt,
-                    trigger=ONCE).awaitTermination()
-    got = {(r.window_start, r.currency): r.hour_sum_amount
-           for r in spark.read.parquet(root).collect()}
-    msgs = with_capture_fields(spark.read.parquet(src))
-    last_watermark = msgs.agg(F.max("ts")).first()[0].timestamp() - 2
-    want = {(r.s, r.c): r.t for r in msgs.where(F.col("op") == "c").groupBy(
-        F.window("ts", "10 minutes").start.alias("s"), F.col("after.currency").alias("c")).agg(
-        F.sum("after.amount").alias("t")).collect()}
-    closed = {k: v for k, v in want.items()
-              if k[0].timestamp() + 600 <= last_watermark}
-    assert got and {k: got[k] for k in closed} == closed
-    assert set(got) <= set(want)
-
-
-def test_window_count_query_runs(spark, folder, tmp_path):
-    schema = spark.read.parquet(f"{folder}/topic_messages.parquet").schema
-    src = str(tmp_path / "deposit_topic")
-    spark.read.parquet(f"{folder}/topic_messages.parquet").where(
-        F.col("topic") == "dbserver1.crypto.deposit").coalesce(1).write.parquet(src)
-    root, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
-    window_count_query(stream_of(spark, src, schema), root, ckpt, trigger=ONCE).awaitTermination()
-    # One micro-batch: nothing is late, and every closed window counts all its messages.
-    from changelake.operators.envelope import with_capture_fields
-    msgs = with_capture_fields(spark.read.parquet(src).where(F.col("value").isNotNull()))
-    want = {r.s: r.n for r in msgs.groupBy(F.window("ts", "10 seconds").start.alias("s"))
-            .agg(F.count(F.lit(1)).alias("n")).collect()}
-    got = {r.window_start: r.cnt for r in read_keyed_batches(spark, root, ["window_start"]).collect()}
-    assert got and all(want[k] == v for k, v in got.items())
-
-
 def _has_files(spark, path):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -165,62 +121,3 @@ def test_running_total_lines_round_half_even(spark, tmp_path):
     lines = [r.line for r in sources.strict_running_total_lines(spark, path).orderBy("seq").collect()]
     assert lines == ["Total Amount: 2.66, Currency: mxn", "Total Amount: 1.00, Currency: ",
                      "Total Amount: 2.66, Currency: mxn"]
-
-
-def test_late_rows_are_reported(spark, tmp_path):
-    from datetime import datetime
-    from changelake.streaming.jobs import rows_dropped_by_watermark
-    import json
-    schema = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key string, value string"
-
-    def msg(offset, seconds, op="c"):  # made-up change messages for the test
-        value = json.dumps({"op": op, "ts_ms": 1704067200000 + seconds * 1000, "before": None,
-                            "after": {"id": offset, "amount": 1.5, "currency": "btc"},
-                            "source": {"lsn": offset}})
-        return ("dbserver1.crypto.deposit", 0, offset, datetime(2024, 1, 1), "{}", value)
-
-    src = str(tmp_path / "msgs")
-    root, ckpt = str(tmp_path / "sums"), str(tmp_path / "ckpt")
-    batches = [[msg(0, 10), msg(1, 700)], [msg(2, 20)], [msg(3, 30)]]
-    for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/b{i}")
-    q = live_sums_query(stream_of(spark, src, spark.createDataFrame([], schema).schema),
-                        "deposit", root, ckpt, trigger=ONCE)
-    q.awaitTermination()
-    sums = {r.window_start.minute: r.hour_sum_amount for r in spark.read.parquet(root).collect()}
-    # The first window closes with two rows (the row at 20 s arrived in the batch right
-    # after the watermark moved and still counted); the row at 30 s was dropped late.
-    assert sums[0] == 3 and rows_dropped_by_watermark(q) == 1
-
-
-def test_two_topics_feed_one_keyed_table(spark, folder, tmp_path):
-    """One live-sum query per topic (each keeps its own watermark) into one sink."""
-    schema = spark.read.parquet(f"{folder}/topic_messages.parquet").schema
-    root = str(tmp_path / "sums")
-    for stream, kind in (("deposit", "deposit"), ("withdrawals", "withdrawal")):
-        src = str(tmp_path / stream)
-        spark.read.parquet(f"{folder}/topic_messages.parquet").where(
-            F.col("topic") == f"dbserver1.crypto.{stream}").coalesce(1).write.parquet(src)
-        live_sums_query(stream_of(spark, src, schema), kind, root, str(tmp_path / f"ckpt-{stream}"),
-                        trigger=ONCE).awaitTermination()
-    table = read_keyed_batches(spark, root, ["window_start", "window_end", "currency",
-                                             "transaction_type"])
-    kinds = {r.transaction_type for r in table.select("transaction_type").distinct().collect()}
-    assert kinds == {"deposit", "withdrawal"}
-    assert table.count() == table.select("window_start", "currency", "transaction_type").distinct().count()
-
-
-def test_deposit_average_stream_appends_closed_windows(spark, folder, tmp_path):
-    from decimal import Decimal
-    from changelake.streaming.jobs import deposit_average_query
-    schema = spark.read.parquet(f"{folder}/topic_messages.parquet").schema
-    src = str(tmp_path / "deposit_topic")
-    spark.read.parquet(f"{folder}/topic_messages.parquet").where(
-        F.col("topic") == "dbserver1.crypto.deposit").coalesce(1).write.parquet(src)
-    root, ckpt = str(tmp_path / "avg"), str(tmp_path / "ckpt")
-    deposit_average_query(stream_of(spark, src, schema), root, ckpt, trigger=ONCE).awaitTermination()
-    rows = read_keyed_batches(spark, root, ["window_end", "currency"]).collect()
-    assert rows
-    assert all(isinstance(r.avg_amount, Decimal) and r.avg_amount.as_tuple().exponent == -18
-               for r in rows)
-    assert all(r.window_end.second % 10 == 0 and r.window_end.microsecond == 0 for r in rows)

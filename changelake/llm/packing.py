@@ -1,9 +1,8 @@
 """Packing of tokenised documents into sequences of fixed capacity.
 
 Only lengths are packed.  Pieces are dealt at random to groups of bounded size, and each
-group is packed by greedy bin completion: around the longest piece left, a bounded number of
-fillings is tried depth first, and the one that wastes least is taken for good.  The best-fit
-packing of the group stands unless completion needs fewer sequences.
+group is packed by bin completion: a branch-and-bound search over the undominated fillings
+around the longest piece left, which starts from the best-fit packing as the one to beat.
 """
 
 from __future__ import annotations
@@ -24,8 +23,10 @@ from .token_counts import load_tokenizer
 
 #: Pieces packed together; a group wastes part of one sequence at most by its size.
 GROUP_PIECES = 20_000
-#: Fillings tried around one piece before the best one found is taken.
+#: Steps spent on finding fillings around one piece.
 FILLINGS = 200
+#: Fillings that the search takes in all, for each sequence of the best-fit packing.
+BRANCHES = 4
 #: Memory for words whose token ids a process remembers; older ones may take as much again.
 MEMORY = 130 << 20
 #: What a remembered word takes besides its own bytes and those of its ids.
@@ -157,55 +158,95 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return filled
 
 
-def _completion(counts: list[int], present: int, room: int, tries: int) -> tuple[int, ...]:
-    """Lengths that fill ``room`` with the least waste found in ``tries`` fillings."""
-    best: tuple[int, ...] = ()
-    least = room
-    stack = [(room, room, ())]
-    while stack and least and tries:
-        left, largest, chosen = stack.pop()
-        below = present & ((1 << (min(left, largest) + 1)) - 1)
-        length = below.bit_length() - 1
-        if length <= 0:
-            continue
-        tries -= 1
-        # A filling without this length uses shorter ones; it is tried after this branch.
-        stack.append((left, length - 1, chosen))
-        if chosen.count(length) >= counts[length]:
-            continue
-        taken = (*chosen, length)
-        if left - length < least:
-            least, best = left - length, taken
-        if left > length:
-            stack.append((left - length, length, taken))
-    return best
-
+def _dominated(filling: tuple[int, ...], unused: int, waste: int) -> bool:
+    """Whether an unused length could replace some of ``filling`` and leave no more waste.
 
-def bin_completion(lengths: list[int], capacity: int, tries: int = FILLINGS) -> list[list[int]]:
-    """Sequences of lengths, no more than best fit needs."""
-    incumbent = best_fit(lengths, capacity)
+    It may take the place of several lengths with the same sum, or of any that are shorter by
+    no more than ``waste``.  A packing with the other filling is then as good.
+    """
+    single, several = 1, 0  # sums of at most one length, and of two or more, as bits
+    for length in filling:
+        several |= several << length | (single & ~1) << length
+        single |= 1 << length
+    longer, reach = (single | several) << 1, 1
+    while reach < waste:
+        step = min(reach, waste - reach)
+        longer |= longer << step
+        reach += step
+    return bool(unused & (several | (longer if waste else 0)))
+
+
+def _fillings(counts: list[int], present: int, capacity: int, most: int, tries: int) -> Iterator[tuple[int, ...]]:
+    """Undominated sequences around the longest length left that waste at most ``most``.
+
+    Those without waste come first, as they are found, then the others by their waste.
+    """
+    longest = present.bit_length() - 1
+    counts[longest] -= 1
+    free = present if counts[longest] else present ^ 1 << longest
+    counts[longest] += 1
+    wasteful = []
+    stack = [(capacity - longest, capacity, ())]
+    while stack and tries:
+        tries -= 1
+        left, largest, chosen = stack.pop()
+        length = (free & ((1 << (min(left, largest) + 1)) - 1)).bit_length() - 1
+        if length > 0:
+            # A filling without more of this length uses shorter ones; it is tried after this branch.
+            stack.append((left, length - 1, chosen))
+            if chosen.count(length) + (length == longest) < counts[length]:
+                stack.append((left - length, length, (*chosen, length)))
+        elif left <= most:
+            used_up = sum(1 << n for n in set(chosen) if chosen.count(n) + (n == longest) == counts[n])
+            if not _dominated(chosen, free & ~used_up, left):
+                if left:
+                    wasteful.append((left, (longest, *chosen)))
+                else:
+                    yield (longest, *chosen)
+    for _, filling in sorted(wasteful, key=lambda found: found[0]):
+        yield filling
+
+
+def bin_completion(lengths: list[int], capacity: int, tries: int = FILLINGS,
+                   branches: int | None = None) -> list[list[int]]:
+    """Sequences of lengths, no more than best fit needs and as few as the search finds.
+
+    Branch and bound: each level fills one sequence around the longest length left, and a branch
+    ends once it has wasted more than one sequence fewer than the best packing allows.  The search
+    takes ``branches`` fillings in all (default: ``BRANCHES`` for each sequence) and looks at
+    ``tries`` steps for each sequence; where neither runs out, the result is the least possible.
+    """
+    best = best_fit(lengths, capacity)
     bound = -(-sum(lengths) // capacity)
-    if len(incumbent) == bound:
-        return incumbent
-    counts = np.bincount(lengths, minlength=capacity + 1).tolist()
+    branches = BRANCHES * len(best) if branches is None else branches
+    counts = np.bincount(lengths, minlength=capacity + 1).tolist() if lengths else []
     present = sum(1 << length for length, count in enumerate(counts) if count)
-    left, found = sum(lengths), []
-    while present:
-        if len(found) + -(-left // capacity) >= len(incumbent):
-            return incumbent
-        first = present.bit_length() - 1
-        sequence = [first]
-        counts[first] -= 1
-        if not counts[first]:
-            present ^= 1 << first
-        for length in _completion(counts, present, capacity - first, tries):
-            sequence.append(length)
+    spare = (len(best) - 1) * capacity - sum(lengths)
+    taken: list[tuple[int, ...]] = []
+    levels = [_fillings(counts, present, capacity, spare, tries)] if len(best) > bound else []
+    while levels and branches and len(best) > bound:
+        if len(taken) == len(levels):  # the last filling of this level has been searched
+            for length in (undone := taken.pop()):
+                counts[length] += 1
+                present |= 1 << length
+            spare += capacity - sum(undone)
+        filling = next(levels[-1], None)
+        if filling is None:
+            levels.pop()
+            continue
+        branches -= 1
+        for length in filling:
             counts[length] -= 1
             if not counts[length]:
                 present ^= 1 << length
-        left -= sum(sequence)
-        found.append(sequence)
-    return found
+        taken.append(filling)
+        spare -= capacity - sum(filling)
+        if spare >= 0 and not present:
+            best = [list(sequence) for sequence in taken]
+            spare -= capacity
+        elif spare >= 0:
+            levels.append(_fillings(counts, present, capacity, spare, tries))
+    return best
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:

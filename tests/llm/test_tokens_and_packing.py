@@ -97,6 +97,35 @@ def test_completion_never_needs_more_than_best_fit():
     assert better
 
 
+def fewest_sequences(lengths, capacity):
+    """The least number of sequences, over all ways to fill them one piece after another."""
+    best = {0: (0, 0)}  # pieces used: sequences begun, and room taken in the last one
+    for used in range(1, 1 << len(lengths)):
+        ways = []
+        for piece, length in enumerate(lengths):
+            if used >> piece & 1:
+                begun, taken = best[used ^ 1 << piece]
+                fits = begun and taken + length <= capacity
+                ways.append((begun, taken + length) if fits else (begun + 1, length))
+        best[used] = min(ways)
+    return best[(1 << len(lengths)) - 1][0]
+
+
+def test_completion_finds_the_fewest_sequences_for_few_pieces():
+    rng = random.Random(9)
+    better = 0
+    for _ in range(400):
+        capacity = rng.choice([10, 30, 100])
+        low = rng.choice([1, capacity // 5])
+        lengths = [rng.randint(low, capacity * 3 // 5) for _ in range(rng.randint(1, 11))]
+        found = bin_completion(lengths, capacity, tries=100_000, branches=100_000)
+        assert sorted(sum(found, [])) == sorted(lengths) and max(map(sum, found)) <= capacity
+        assert len(found) == fewest_sequences(lengths, capacity), lengths
+        better += len(found) < len(best_fit(lengths, capacity))
+    assert better
+    assert bin_completion([], 10) == []
+
+
 def test_a_long_unbroken_run_takes_seconds():
     tokenizer = load_tokenizer(BYTE_LEVEL)
     text, started = "abcdefgh" * 125_000, time.monotonic()

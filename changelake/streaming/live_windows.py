@@ -27,7 +27,7 @@ from ..functions.parsing import MONEY, strip_zone_suffix, utc_timestamp
 from ..operators.envelope import with_capture_fields
 from ..operators.watermark import arrival_watermark, is_late, kafka_arrival_order, tumbling_window
 from ..sinks.published import PublishedTables
-from ..sinks.tables import materialized
+from ..sinks.tables import materialized, rebalanced
 
 CLOCKS = "topic string, latest timestamp, late_messages bigint"
 WINDOW = ["topic", "window_date", "window_start", "window_end"]
@@ -47,15 +47,19 @@ def by_business_time(messages: DataFrame) -> DataFrame:
 def _added(batch: DataFrame, clocks: DataFrame, keys: dict[str, Column], counted: Column,
            size: str, delay: str) -> DataFrame:
     """What one batch adds per topic, window, key and lateness."""
-    rows = arrival_watermark(batch.where("at IS NOT NULL"), ["topic"], "at", kafka_arrival_order(),
-                             delay).withColumn("w", tumbling_window("at", size))
+    # Rows are put in order of arrival first, so only the columns in use are carried there.
+    used = batch.where("at IS NOT NULL").select(
+        "topic", "at", "kafka_ts", "kafka_partition", "kafka_offset", counted.alias("counted"),
+        F.when(counted, F.col("after.amount")).alias("amount"), *[column.alias(name) for name, column in keys.items()])
+    rows = arrival_watermark(used, ["topic"], "at", kafka_arrival_order(), delay).withColumn(
+        "w", tumbling_window("at", size))
     carried = F.col("latest") - F.expr(f"INTERVAL {delay}")
     return rows.join(clocks, "topic", "left").groupBy(
         "topic", F.to_date("w.start").alias("window_date"), F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"), *[column.alias(name) for name, column in keys.items()],
+        F.col("w.end").alias("window_end"), *keys,
         is_late(F.col("w.end"), F.greatest("watermark", carried)).alias("late")).agg(
-        F.sum(F.when(counted, F.col("after.amount"))).cast(MONEY).alias("amount"),
-        F.count_if(counted).alias("messages"), F.count("*").alias("arrived"), F.max("at").alias("newest"))
+        F.sum("amount").cast(MONEY).alias("amount"), F.count_if("counted").alias("messages"),
+        F.count("*").alias("arrived"), F.max("at").alias("newest"))
 
 
 def live_windows_job(messages: DataFrame, root: str, checkpoint: str, keys: dict[str, Column],
@@ -95,7 +99,7 @@ def live_windows_job(messages: DataFrame, root: str, checkpoint: str, keys: dict
             stored = tables.paths_of_days("closed", days)
             if stored:
                 closed = closed.unionByName(spark.read.schema(closed.schema).parquet(*stored))
-            tables.write_days("closed", closed, days, "window_date")
+            tables.write_days("closed", rebalanced(closed, ["window_date"]), days, "window_date")
         tables.publish(batch_id + 1)
 
     return (messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)

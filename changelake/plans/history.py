@@ -268,12 +268,13 @@ def incremental_level_history_run(spark: SparkSession, landing_lines: DataFrame,
                                   run: RunInfo | None = None) -> DataFrame:
     """One run of the user level history over newly landed lines.
 
-    The change log and the history are partitioned by a hash bucket of the key.  A run
-    appends its silver user level changes to the log (``run=<run_id>``, replaced if the
-    run is retried), then rebuilds every bucket it touched from that bucket's whole
-    log -- so a late change with a smaller sequence splits or shortens intervals and a
-    delete seen earlier keeps its key closed -- and overwrites only those history
-    partitions.  The plan reads the log, never the history it writes.
+    A run appends its silver user level changes to the log (``changes/run=<run_id>``), then
+    computes the history of every key it touched from that key's whole log -- so a late change
+    with a smaller sequence splits or shortens intervals and a delete seen earlier keeps its
+    key closed -- and writes those keys alone (``history/run=<run_id>``).  Readers take each
+    key from the run that wrote it last.  A retried run replaces its own folders.
+
+    The log is partitioned by a hash bucket of the key, so only touched buckets are read.
     """
     keys = keys or ["user_id", "jurisdiction"]
     run = run or RunInfo()
@@ -290,17 +291,28 @@ def incremental_level_history_run(spark: SparkSession, landing_lines: DataFrame,
     (logged.hint("rebalance", "key_bucket").write.mode("overwrite").partitionBy("key_bucket")
      .parquet(f"{root}/changes/run={run_id}"))
     touched = sorted(seen.get.get("touched") or [])
+    stored = path_exists(spark, f"{root}/history")
     if touched:
         log = (spark.read.parquet(f"{root}/changes").drop("run")
                .where(F.col("key_bucket").isin(*touched)))
-        rebuilt = level_history(log, keys).withColumn("key_bucket", F.pmod(
-            F.xxhash64(*keys), F.lit(buckets)))
-        (rebuilt.hint("rebalance", "key_bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("key_bucket").parquet(f"{root}/history"))
-    if not path_exists(spark, f"{root}/history"):  # no run has landed a user level yet
+        keys_of_run = spark.read.parquet(f"{root}/changes/run={run_id}").select(*keys).distinct()
+        # Read from the file statistics of one column.
+        newest = spark.read.parquet(f"{root}/history").agg(F.max("write_number")).first()[0] if stored else None
+        rebuilt = level_history(log.join(keys_of_run, keys, "left_semi"), keys)
+        (rebuilt.withColumn("write_number", F.lit((newest or 0) + 1)).write.mode("overwrite")
+         .parquet(f"{root}/history/run={run_id}"))
+    elif not stored:  # no run has landed a user level yet
         return level_history(changes, keys).limit(0)
-    return spark.read.parquet(f"{root}/history").select(*HISTORY_COLUMNS)
+    return incremental_level_history(spark, root, keys)
+
+
+def incremental_level_history(spark: SparkSession, state_root: str,
+                              keys: list[str] | None = None) -> DataFrame:
+    """The user level history that :func:`incremental_level_history_run` keeps."""
+    keys = keys or ["user_id", "jurisdiction"]
+    rows = spark.read.parquet(f"{state_root.rstrip('/')}/history")
+    newest = rows.groupBy(*keys).agg(F.max("write_number").alias("write_number"))
+    return rows.join(newest, [*keys, "write_number"], "left_semi").select(*HISTORY_COLUMNS)
 
 
 def daily_net_flow(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,11 +38,12 @@ from ..sinks.tables import range_clustered, rebalanced, write_batch
 from ..streaming.jobs import land_change_topics
 from ..streaming.sources import landing_file_stream
 from .lake import (
-    BRONZE_COLUMNS, BRONZE_STREAMS, FACT_COLUMNS, SILVER_TABLES, bronze, fact_rules, money_sum,
-    silver_rules, silver_columns, silver_typed, tag_transactions, transaction_fact, with_silver_audit)
+    ALL_SILVER_FIELDS, BRONZE_COLUMNS, BRONZE_STREAMS, FACT_COLUMNS, SILVER_FIELDS, SILVER_PREFIX, SILVER_TABLES,
+    bronze_rules, bronze_typed, fact_rules, money_sum, silver_rules, silver_columns, silver_typed, tag_transactions,
+    transaction_fact, typed_change, with_silver_audit)
 from .history import TX_KEYS, level_history
 from .marts import sum_daily_amounts
-from .quarantine import broken_lines
+from .quarantine import only_broken, with_broken_rules
 
 AVAILABLE_NOW = {"availableNow": True}
 #: Tables published together after silver.
@@ -70,13 +71,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _reject_broken(batch: DataFrame) -> None:
+def _reject_broken(lines: DataFrame) -> None:
     """Stop before anything is written if a new line breaks a fail rule of any layer.
 
     The rules look at one row each, so a batch that passes here passes in silver and in the
     fact too.  The counts are one row per stream and rule.
     """
-    broken = (broken_lines(batch).where("halts_run")
+    broken = (only_broken(lines).where("halts_run")
               .select("stream", F.explode("broken_rules").alias("rule"))
               .groupBy("stream", "rule").count().orderBy("stream", "rule").collect())
     if broken:
@@ -86,17 +87,19 @@ def _reject_broken(batch: DataFrame) -> None:
 
 def _bronze_batch(paths: LakePaths, run: RunInfo):
     """One bronze table per stream (``bronze/stream=<name>``), files clustered by
-    (date_partition, op); every line is checked for all layers before anything is written."""
+    (date_partition, op); every line is parsed once, and checked for all layers before anything
+    is written."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _reject_broken(batch)
-        rows = bronze(batch, run).select("stream", *BRONZE_COLUMNS).persist()
+        lines = with_broken_rules(bronze_typed(batch, run)).persist()
         try:
+            _reject_broken(lines)
+            rows = enforce(lines, "bronze", bronze_rules()).select("stream", *BRONZE_COLUMNS)
             for stream in BRONZE_STREAMS:
                 part = rows.where(F.col("stream") == stream).drop("stream")
                 clustered = rebalanced(part, ["date_partition", "op"])
                 write_batch(clustered, f"{paths.table('bronze')}/stream={stream}", batch_id)
         finally:
-            rows.unpersist()
+            lines.unpersist()
     return handle
 
 
@@ -120,11 +123,12 @@ def _silver_batch(spark: SparkSession, paths: LakePaths, run: RunInfo, report: "
 def _stage_silver(spark: SparkSession, paths: LakePaths, stream: str, run: RunInfo,
                   batch: DataFrame, batch_id: int, report: "RefreshReport") -> DataFrame:
     table = paths.table(SILVER_TABLES[stream])
-    typed = silver_typed(batch, stream)
+    of_stream = batch.where(F.col("stream") == stream)
+    typed = of_stream.select(*SILVER_PREFIX, *[name for name, _ in SILVER_FIELDS[stream]]).distinct()
     if _exists(spark, table):
         # An exact repeat has the same capture date: only those days of earlier batches
         # are read (folders pruned by the date list; a batch spans few days).
-        days = [r.date_partition for r in typed.select("date_partition").distinct().collect()]
+        days = [r.date_partition for r in of_stream.select("date_partition").distinct().collect()]
         earlier = (spark.read.parquet(table)
                    .where(F.col("date_partition").isin(*days) & (F.col("sink_batch") < batch_id)))
         typed = typed.join(earlier.select(*typed.columns), on=typed.columns, how="left_anti")
@@ -176,7 +180,9 @@ def refresh_lake(spark: SparkSession, landing_root: str, lake_root: str,
     if not _exists(spark, paths.table("bronze")):
         return report
     bronze_schema = spark.read.parquet(paths.table("bronze")).schema
-    rows = spark.readStream.schema(bronze_schema).parquet(paths.table("bronze"))
+    # Typed before the batches are handed over, which keeps the wide JSON maps out of their cache.
+    rows = (spark.readStream.schema(bronze_schema).parquet(paths.table("bronze"))
+            .select("stream", *typed_change(ALL_SILVER_FIELDS)))
     q = (rows.writeStream.option("checkpointLocation", paths.checkpoint("silver"))
          .foreachBatch(_silver_batch(spark, paths, run, report)).trigger(**AVAILABLE_NOW).start())
     q.awaitTermination()

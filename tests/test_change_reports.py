@@ -49,6 +49,12 @@ def test_broken_lines_name_every_broken_rule(spark):
         5: (["has_valid_amount", "has_valid_tx_status", "is_not_null"], True)}
 
 
+def test_finding_broken_lines_parses_each_text_once(spark):
+    found = broken_lines(landing_frame(spark, [landing_line("deposit", "c", 1, deposit(1, "10"))]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 3  # before, after and source
+
+
 def test_level_history_starts_with_a_run_without_user_levels(spark, tmp_path):
     state = str(tmp_path)
     first = landing_frame(spark, [landing_line("deposit", "c", 1, deposit(1, "10"))])
